@@ -25,21 +25,37 @@ _LOG_PATTERN_DOTALL = "(?s)" + LOG_PATTERN
 LOG_TIME_FORMAT = "yy/MM/dd HH:mm:ss"
 
 
+def log_matches(value: Column | str) -> Column:
+    """The matches of the log grammar in the line: an empty array when there is none,
+    otherwise one element, the leftmost match (its content runs to the end of
+    the line, so no second match can follow)."""
+    return F.regexp_extract_all(_col(value), F.lit(_LOG_PATTERN_DOTALL), 0)
+
+
 def log_match(value: Column | str) -> Column:
     """The leftmost match of the log grammar in the line, or '' when there is none."""
     return F.regexp_extract(_col(value), _LOG_PATTERN_DOTALL, 0)
 
 
 def log_fields(match: Column | str) -> dict[str, Column]:
-    """The five grammar fields of a non-empty match, by name."""
+    """The five grammar fields of a match, by name.
+
+    Date and time have fixed widths. In the rest of the match the level is the
+    leading run of capitals and the component the run of non-whitespace after
+    the next whitespace character; both are read by short anchored patterns,
+    and the content is everything after the whitespace that follows the
+    component.
+    """
     m = _col(match)
-    rest = F.split(F.substring(m, 19, 1 << 30), r"\s", 3)
+    rest = F.substring(m, 19, 1 << 30)
+    level = F.regexp_extract(rest, r"^([A-Z]+)", 1)
+    component = F.regexp_extract(rest, r"^[A-Z]+\s(\S+)", 1)
     return {
         "log_date": F.substring(m, 1, 8),
         "log_time": F.substring(m, 10, 8),
-        "level": rest.getItem(0),
-        "component": rest.getItem(1),
-        "content": rest.getItem(2),
+        "level": level,
+        "component": component,
+        "content": F.substring(rest, F.length(level) + F.length(component) + 3, F.lit(1 << 30)),
     }
 
 
@@ -52,19 +68,23 @@ def log_day(log_date: Column | str) -> Column:
 
 def log_timestamp(log_date: Column | str, log_time: Column | str) -> Column:
     """The UTC instant of ``yy/MM/dd`` and ``HH:mm:ss``, or NULL when either names
-    no real moment (month 13, day 32, 19/02/30, hour 24).
+    no real moment (month 13, day 32, 19/02/30, hour 24, second 60).
 
-    Built from epoch arithmetic, so the result does not depend on the session
-    time zone and never raises.
+    Built with an explicit UTC zone, so the result does not depend on the
+    session time zone, and never raises.
     """
-    t = _col(log_time)
-    hh = F.substring(t, 1, 2).cast("int")
-    mi = F.substring(t, 4, 2).cast("int")
-    ss = F.substring(t, 7, 2).cast("int")
-    day = log_day(log_date)
-    seconds = F.unix_date(day).cast("long") * 86400 + hh * 3600 + mi * 60 + ss
-    valid = day.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
-    return F.when(valid, F.timestamp_seconds(seconds))
+    d, t = _col(log_date), _col(log_time)
+    ts = F.try_make_timestamp(
+        F.substring(d, 1, 2).cast("int") + 2000,
+        F.substring(d, 4, 2).cast("int"),
+        F.substring(d, 7, 2).cast("int"),
+        F.substring(t, 1, 2).cast("int"),
+        F.substring(t, 4, 2).cast("int"),
+        F.substring(t, 7, 2).cast("decimal(8,6)"),
+        F.lit("UTC"),
+    )
+    # make_timestamp reads second 60 as the next minute; a clock never shows it.
+    return F.when(F.substring(t, 7, 2) < F.lit("60"), ts)
 
 
 def log_hour(log_time: Column | str, ts: Column | str) -> Column:

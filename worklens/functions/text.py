@@ -30,9 +30,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The ASCII members of the whitespace class above.
+ASCII_WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
+
+
+def is_ascii(c: Column | str) -> Column:
+    """True when every character is ASCII (one UTF-8 byte per character)."""
+    col = _col(c)
+    return F.length(col) == F.octet_length(col)
+
+
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace; inner whitespace stays."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode whitespace; inner whitespace stays.
+
+    ASCII text takes a character-set trim; other text a regular expression.
+    """
+    col = _col(c)
+    return F.when(is_ascii(col), F.btrim(col, F.lit(ASCII_WHITESPACE))).otherwise(
+        F.regexp_replace(col, _STRIP_PATTERN, ""))
+
+
+def _ascii_title(col: Column) -> Column:
+    # initcap starts a word only after a space, so a space is put after every
+    # non-letter, the text is capitalized, and the added spaces are removed.
+    marked = F.regexp_replace(col, "([^A-Za-z])", "$1 ")
+    return F.regexp_replace(F.initcap(marked), "([^A-Za-z]) ", "$1")
 
 
 def title(c: Column | str) -> Column:
@@ -40,8 +62,15 @@ def title(c: Column | str) -> Column:
     a lower-case rest; digits, punctuation and whitespace are left as they are.
 
     ``o'neil mary-jane 3d ux/UI`` becomes ``O'Neil Mary-Jane 3D Ux/Ui``.
+    ASCII text is handled by native string functions inside generated code;
+    other text by splitting into letter and non-letter runs.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_RUNS_PATTERN), 0)
+    col = _col(c)
+    return F.when(is_ascii(col), _ascii_title(col)).otherwise(_unicode_title(col))
+
+
+def _unicode_title(col: Column) -> Column:
+    runs = F.regexp_extract_all(col, F.lit(_RUNS_PATTERN), 0)
     cased = F.transform(
         runs,
         lambda run: F.when(
@@ -49,7 +78,7 @@ def title(c: Column | str) -> Column:
             F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
         ).otherwise(run),
     )
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    return F.when(col.isNotNull(), F.array_join(cased, ""))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.logs import LOG_PATTERN, log_day, log_fields, log_hour, log_match, log_timestamp
+from worklens.functions.logs import LOG_PATTERN, log_day, log_fields, log_hour, log_matches, log_timestamp
 
 PARSED_COLUMNS = ["log_date", "log_time", "level", "component", "content", "ts", "hour"]
 
@@ -26,20 +26,25 @@ def matches_grammar(value: Column) -> Column:
     return value.rlike(LOG_PATTERN)
 
 
-def with_log_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """All lines with the parsed fields added; fields are NULL where the line does not match.
-
-    Other columns (such as path and line number) are kept.
-    """
-    match = log_match(value_col)
+def _with_fields(lines: DataFrame, value_col: str, keep_unmatched: bool) -> DataFrame:
+    # One pattern run per line: the (at most one) match is exploded, so lines
+    # without a match vanish without a filter that would run the pattern again.
+    explode = F.explode_outer if keep_unmatched else F.explode
+    parsed = lines.select("*", explode(log_matches(value_col)).alias("__match"))
     fields = log_fields("__match")
-    parsed = lines.withColumn("__match", F.when(match != "", match))
     parsed = parsed.withColumns({name: fields[name] for name in ("log_date", "log_time", "level", "component", "content")})
     parsed = parsed.withColumn("ts", log_timestamp("log_date", "log_time"))
     parsed = parsed.withColumn("hour", log_hour("log_time", "ts"))
     return parsed.withColumn("__matched", F.col("__match").isNotNull()).drop("__match")
 
 
+def with_log_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """All lines with the parsed fields added and ``__matched`` telling whether the
+    line fits the grammar; fields are NULL where it does not. Other columns
+    (such as path and line number) are kept."""
+    return _with_fields(lines, value_col, keep_unmatched=True)
+
+
 def parse_logs(lines: DataFrame, value_col: str = "value", keep_value: bool = False) -> DataFrame:
     """Lines that fit the log grammar, with date, time, level, component, content,
     UTC timestamp and hour of day. Lines that do not fit (stack-trace
@@ -47,7 +52,7 @@ def parse_logs(lines: DataFrame, value_col: str = "value", keep_value: bool = Fa
     are dropped. A well-shaped but impossible date or time gives a NULL
     timestamp and hour, never an error.
     """
-    parsed = with_log_fields(lines, value_col).where("__matched").drop("__matched")
+    parsed = _with_fields(lines, value_col, keep_unmatched=False).drop("__matched")
     return parsed if keep_value else parsed.drop(value_col)
 
 

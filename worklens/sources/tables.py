@@ -9,9 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread_coarse(df: DataFrame) -> DataFrame:
+    """Spread an input over every core when it arrives in fewer partitions.
+
+    A Parquet row group is never split, so a small table can land in a single
+    task while the rest of the cluster idles through the CPU-heavy parsing and
+    cleaning that follow. Such an input (fewer partitions than the default
+    parallelism, hence at most that many row groups) is redistributed round
+    robin; inputs with enough partitions are left alone, so large scans never
+    pay for a shuffle of raw rows.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw table of a landing folder, stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_coarse(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
