@@ -48,13 +48,21 @@ def _allocation_side(allocations: DataFrame) -> DataFrame:
     )
 
 
-def report_pairs(entries: DataFrame, allocations: DataFrame, by_date: bool = False) -> DataFrame:
-    """Per (name, role[, date]): both sides' plain sums and counts, joined on name."""
-    return _entry_side(entries, by_date).join(_allocation_side(allocations), "name", "inner")
+def report_pairs(entries: DataFrame, allocations: DataFrame, by_date: bool = False,
+                 join_hint: str | None = None) -> DataFrame:
+    """Per (name, role[, date]): both sides' plain sums and counts, joined on name.
+
+    ``join_hint`` (such as "merge" for inputs bucketed on name) overrides the
+    join strategy; by default adaptive execution picks it from measured sizes.
+    """
+    allocation_side = _allocation_side(allocations)
+    if join_hint:
+        allocation_side = allocation_side.hint(join_hint)
+    return _entry_side(entries, by_date).join(allocation_side, "name", "inner")
 
 
 def hours_report(entries: DataFrame, allocations: DataFrame, min_hours: float = DEFAULT_MIN_HOURS,
-                 by_date: bool = False, latest_date: bool = False) -> DataFrame:
+                 by_date: bool = False, latest_date: bool = False, join_hint: str | None = None) -> DataFrame:
     """Tracked and allocated hours per (name, role), inflated by the name-only join.
 
     Keeps groups whose tracked total is strictly above ``min_hours`` and sorts
@@ -62,7 +70,7 @@ def hours_report(entries: DataFrame, allocations: DataFrame, min_hours: float =
     ``by_date`` adds the entry date to the key; ``latest_date`` adds the latest
     date of the person's positive entries.
     """
-    pairs = report_pairs(entries, allocations, by_date)
+    pairs = report_pairs(entries, allocations, by_date, join_hint)
     keys = ["name", "role"] + (["date"] if by_date else [])
     cols = [
         *keys,
