@@ -51,6 +51,8 @@ WHITESPACE = [chr(c) for c in range(0x3000 + 1) if chr(c).isspace()]
 def test_strip_removes_exactly_python_whitespace(spark):
     values = [w + "x" + w + "y" + w for w in WHITESPACE] + ["\u200bx\u200b", "\ufeffx"]
     assert one_column(spark, values, strip) == [v.strip() for v in values]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").orderBy("i")
+    assert [r[0] for r in df.select(strip("v")).collect()] == [v.strip() for v in values]
 
 
 def test_title_examples(spark):
@@ -62,6 +64,11 @@ def test_title_examples(spark):
 
 def test_title_keeps_null(spark):
     assert one_column(spark, [None], clean_text) == [None]
+    df = spark.createDataFrame([(None,), ("N/A",), (" x ",)], "v string")
+    assert [r[0] for r in df.select(title("v")).collect()] == [None, "N/A", " X "]
+    from worklens.functions import null_if_missing
+    assert [r[0] for r in df.select(null_if_missing("v")).collect()] == [None, None, " x "]
+    assert [r[0] for r in df.select(null_if_missing(F.col("v"))).collect()] == [None, None, " x "]
 
 
 TEXT = st.text(alphabet=st.sampled_from(list("abcXYZ019 -'/.,_\t\n") + ["é", "Ö", "ß", "σ", "Ж", "ж", "\u00a0", "中"]),
@@ -72,8 +79,10 @@ TEXT = st.text(alphabet=st.sampled_from(list("abcXYZ019 -'/.,_\t\n") + ["é", "
 @given(st.lists(TEXT, min_size=1, max_size=40))
 def test_clean_text_matches_reference(spark, values):
     expected = [reference_title(v.strip()) for v in values]
-    # Upper-casing a leading ß gives SS in both engines' full case mapping.
     assert one_column(spark, values, clean_text) == expected
+    by_name = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").orderBy("i")
+    by_name = by_name.withColumn("v", strip("v")).withColumn("v", title("v"))
+    assert [r.v for r in by_name.collect()] == expected
 
 
 def test_clean_text_is_idempotent(spark):
@@ -111,6 +120,8 @@ DATES = [
 
 def test_date_rules(spark):
     assert one_column(spark, [d[0] for d in DATES], parse_date) == [d[1] for d in DATES]
+    df = spark.createDataFrame([(i, d[0]) for i, d in enumerate(DATES)], "i int, v string").orderBy("i")
+    assert [r[0] for r in df.select(parse_date("v")).collect()] == [d[1] for d in DATES]
 
 
 def test_yes_no(spark):

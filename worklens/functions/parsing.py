@@ -44,6 +44,17 @@ def _ymd(year: Column, month: Column, day: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
+def _parse_date_sql(name: str) -> str:
+    x = "`" + name.replace("`", "``") + "`"
+
+    def ymd(pattern: str, y: int, m: int, d: int) -> str:
+        part = [f"regexp_extract({x}, r'{pattern}', {i})" for i in (y, m, d)]
+        return f"try_to_date(concat_ws('-', {part[0]}, lpad({part[1]}, 2, '0'), lpad({part[2]}, 2, '0')), 'yyyy-MM-dd')"
+
+    return (f"CASE WHEN {x} RLIKE r'{_ISO_DATE}' THEN {ymd(_ISO_DATE, 1, 2, 3)} "
+            f"WHEN {x} RLIKE r'{_US_DATE}' THEN {ymd(_US_DATE, 3, 1, 2)} END")
+
+
 def parse_date(c: Column | str) -> Column:
     """The date a sheet cell names, or NULL.
 
@@ -51,7 +62,9 @@ def parse_date(c: Column | str) -> Column:
     `` H:mm:ss``, which is dropped) or ``M/d/yyyy``, and name a real day: so
     ``2023-02-30``, ``31/12/2023`` and ``07.03.2023`` give NULL.
     """
-    s = _col(c)
+    if isinstance(c, str):
+        return F.expr(_parse_date_sql(c))
+    s = c
     iso = _ymd(F.regexp_extract(s, _ISO_DATE, 1), F.regexp_extract(s, _ISO_DATE, 2), F.regexp_extract(s, _ISO_DATE, 3))
     us = _ymd(F.regexp_extract(s, _US_DATE, 3), F.regexp_extract(s, _US_DATE, 1), F.regexp_extract(s, _US_DATE, 2))
     return F.when(s.rlike(_ISO_DATE), iso).when(s.rlike(_US_DATE), us)

@@ -45,9 +45,12 @@ def strip(c: Column | str) -> Column:
 
     ASCII text takes a character-set trim; other text a regular expression.
     """
-    col = _col(c)
-    return F.when(is_ascii(col), F.btrim(col, F.lit(ASCII_WHITESPACE))).otherwise(
-        F.regexp_replace(col, _STRIP_PATTERN, ""))
+    if isinstance(c, str):
+        x = _quoted(c)
+        return F.expr(f"CASE WHEN length({x}) = octet_length({x}) THEN btrim({x}, {_sql_literal(ASCII_WHITESPACE)}) "
+                      f"ELSE regexp_replace({x}, r'{_STRIP_PATTERN}', '') END")
+    return F.when(is_ascii(c), F.btrim(c, F.lit(ASCII_WHITESPACE))).otherwise(
+        F.regexp_replace(c, _STRIP_PATTERN, ""))
 
 
 def _ascii_title(col: Column) -> Column:
@@ -57,16 +60,32 @@ def _ascii_title(col: Column) -> Column:
     return F.regexp_replace(F.initcap(marked), "([^A-Za-z]) ", "$1")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _title_sql(name: str) -> str:
+    x = _quoted(name)
+    runs = f"regexp_extract_all({x}, r'{_RUNS_PATTERN}', 0)"
+    cased = (f"transform({runs}, run -> CASE WHEN run RLIKE r'{_STARTS_WITH_LETTER}' "
+             f"THEN concat(upper(substring(run, 1, 1)), lower(substring(run, 2))) ELSE run END)")
+    ascii_title = f"regexp_replace(initcap(regexp_replace({x}, '([^A-Za-z])', '$1 ')), '([^A-Za-z]) ', '$1')"
+    return f"CASE WHEN length({x}) = octet_length({x}) THEN {ascii_title} ELSE array_join({cased}, '') END"
+
+
 def title(c: Column | str) -> Column:
     """Title-case: each maximal run of letters gets an upper-case first letter and
     a lower-case rest; digits, punctuation and whitespace are left as they are.
 
     ``o'neil mary-jane 3d ux/UI`` becomes ``O'Neil Mary-Jane 3D Ux/Ui``.
     ASCII text is handled by native string functions inside generated code;
-    other text by splitting into letter and non-letter runs.
+    other text by splitting into letter and non-letter runs. Given a column
+    name, the same expression is built from one SQL text (one call into the
+    JVM instead of dozens).
     """
-    col = _col(c)
-    return F.when(is_ascii(col), _ascii_title(col)).otherwise(_unicode_title(col))
+    if isinstance(c, str):
+        return F.expr(_title_sql(c))
+    return F.when(is_ascii(c), _ascii_title(c)).otherwise(_unicode_title(c))
 
 
 def _unicode_title(col: Column) -> Column:
@@ -86,7 +105,14 @@ def clean_text(c: Column | str) -> Column:
     return title(strip(c))
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_if_missing(c: Column | str, tokens=MISSING_TOKENS) -> Column:
     """NULL for a cell that is NULL or exactly one of the missing-value tokens."""
-    col = _col(c)
-    return F.when(~col.isin(*tokens), col)
+    token_list = ", ".join(_sql_literal(t) for t in tokens)
+    if isinstance(c, str):
+        x = _quoted(c)
+        return F.expr(f"CASE WHEN {x} IN ({token_list}) THEN NULL ELSE {x} END")
+    return F.when(~F.array_contains(F.expr(f"array({token_list})"), c), c)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.parsing import parse_date, to_int, to_number, yes_no
-from worklens.functions.text import MISSING_TOKENS, clean_text, null_if_missing
+from worklens.functions.text import MISSING_TOKENS, null_if_missing, strip, title
 
 ALLOCATION_COLUMNS = ["client", "project", "role", "name", "task", "start_date", "end_date", "estimated_hours"]
 TIME_ENTRY_COLUMNS = ["client", "project", "name", "task", "date", "hours", "note", "billable"]
@@ -40,7 +40,7 @@ def normalize_headers(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 def transform_present(df: DataFrame, cols: Iterable[str], fn: Callable[[Column], Column]) -> DataFrame:
     """Apply ``fn`` to those of ``cols`` that exist; absent ones are skipped, not added."""
     present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: fn(F.col(c)) for c in present}) if present else df
+    return df.withColumns({c: fn(c) for c in present}) if present else df
 
 
 def fill_defaults(df: DataFrame, mapping: dict) -> DataFrame:
@@ -68,6 +68,17 @@ def _sheet_columns(df: DataFrame, file_col: str | None, carry: Iterable[str]) ->
     return [c for c in df.columns if c not in skip]
 
 
+def clean_text_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Strip and title-case the given columns that exist.
+
+    Each step is its own projection over plain columns, so every expression
+    refers to a column rather than to a copy of the previous step's
+    expression; the plan stays small however many columns are cleaned.
+    """
+    df = transform_present(df, cols, strip)
+    return transform_present(df, cols, title)
+
+
 def _distinct_per_file(df: DataFrame, file_col: str | None, sheet_cols: list[str]) -> DataFrame:
     key = ([file_col] if file_col else []) + sheet_cols
     return df.dropDuplicates(key)
@@ -95,7 +106,7 @@ def clean_allocations(raw: DataFrame, file_col: str | None = "export_file", carr
     df = valid_range(df, "start_date", "end_date")
     df = df.withColumn("estimated_hours", to_int("estimated_hours", 0))
     df = _distinct_per_file(df, file_col, sheet_cols)
-    return transform_present(df, ALLOCATION_TEXT, clean_text)
+    return clean_text_columns(df, ALLOCATION_TEXT)
 
 
 def clean_time_entries(raw: DataFrame, file_col: str | None = "export_file", carry: Iterable[str] = ("landed_at",),
@@ -115,13 +126,12 @@ def clean_time_entries(raw: DataFrame, file_col: str | None = "export_file", car
     df = normalize_headers(raw, keep)
     sheet_cols = _sheet_columns(df, file_col, carry)
     df = df.withColumns({c: null_if_missing(c, tokens) for c in sheet_cols})
-    df = transform_present(df, ["date"], parse_date)
-    df = transform_present(df, ["hours"], to_number)
-    df = transform_present(df, ["billable"], yes_no)
+    parsers = {"date": parse_date, "hours": to_number, "billable": yes_no}
+    df = df.withColumns({c: fn(c) for c, fn in parsers.items() if c in df.columns})
     # Stripping and title-casing keep NULL as NULL and non-NULL as non-NULL, so
     # incomplete rows can go before the (costly) text normalization; the filter
     # then never has to evaluate it.
     df = drop_incomplete(df, TIME_ENTRY_REQUIRED)
-    df = transform_present(df, TIME_ENTRY_TEXT, clean_text)
+    df = clean_text_columns(df, TIME_ENTRY_TEXT)
     df = fill_defaults(df, {"note": DEFAULT_NOTE})
     return _distinct_per_file(df, file_col, sheet_cols)

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from worklens.operators import logs as ops
 from worklens.operators.ordered import running_count
 from worklens.operators.templates import message_template
-from worklens.session import fresh_location
-from worklens.sources.tables import materialize, read_raw
-from worklens.session import fresh_table_name
+from worklens.session import fresh_location, fresh_table_name
+from worklens.sources.tables import materialize, read_raw, spread_coarse
 
 
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of every ``.log`` file of the landing folder."""
-    return ops.log_files_only(read_raw(spark, root, "log_lines"))
+    """Lines of every ``.log`` file of the landing folder (the path filter reaches
+    the scan; the lines are then spread over all cores if the input is coarse)."""
+    return spread_coarse(ops.log_files_only(read_raw(spark, root, "log_lines")))
 
 
 def log_files(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worklens.operators import cleaning, warehouse
 from worklens.session import fresh_location
-from worklens.sources.tables import append_path, read_raw
+from worklens.sources.tables import append_path, read_raw, spread_coarse
 
 SHEET_META = ["row_no"]
 
@@ -27,12 +27,12 @@ def raw_time_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_allocations(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned allocation rows of every export file, still tagged with the file."""
-    return cleaning.clean_allocations(raw_allocations(spark, root).drop(*SHEET_META))
+    return cleaning.clean_allocations(spread_coarse(raw_allocations(spark, root).drop(*SHEET_META)))
 
 
 def cleaned_time_entries(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned time-entry rows of every export file, still tagged with the file."""
-    return cleaning.clean_time_entries(raw_time_entries(spark, root).drop(*SHEET_META))
+    return cleaning.clean_time_entries(spread_coarse(raw_time_entries(spark, root).drop(*SHEET_META)))
 
 
 def allocation_landing(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ the session's shared checkpoint root), never to a machine-local folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def spread_coarse(df: DataFrame) -> DataFrame:
@@ -18,14 +19,22 @@ def spread_coarse(df: DataFrame) -> DataFrame:
     parallelism, hence at most that many row groups) is redistributed round
     robin; inputs with enough partitions are left alone, so large scans never
     pay for a shuffle of raw rows.
+
+    Call it after the cheap column and row selection and before the costly
+    work. The always-true filter on the partition id that follows the
+    redistribution is not deterministic, so the optimizer keeps later filters
+    (which may evaluate parsing expressions) above it instead of moving them
+    back into the single scan task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target).where(F.spark_partition_id() >= 0)
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw table of a landing folder, stored as ``<root>/<name>.parquet``."""
-    return spread_coarse(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
