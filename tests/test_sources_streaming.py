@@ -141,3 +141,13 @@ def test_running_log_counts_equal_batch_counts(spark, scratch):
     lines = spark.createDataFrame([(v,) for v in LOGS_A + LOGS_B], "value string")
     batch = log_counts(parse_logs(lines))
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_load_sheet_files_equals_cleaning_the_rows(spark, scratch):
+    from worklens.plans.sheets import load_sheet_files
+
+    write_csv(f"{scratch}/in", "t/a.csv", ENTRY_HEADER, ALLOC_ROWS)
+    loaded = load_sheet_files(spark, f"{scratch}/in", "time_entries", f"{scratch}/landing")
+    assert loaded.count() == 1
+    again = load_sheet_files(spark, f"{scratch}/in", "time_entries", f"{scratch}/landing")
+    assert again.count() == 2

@@ -56,6 +56,11 @@ def parse_logs(lines: DataFrame, value_col: str = "value", keep_value: bool = Fa
     return parsed if keep_value else parsed.drop(value_col)
 
 
+def matching_lines(lines: DataFrame, pattern: str = LOG_PATTERN, value_col: str = "value") -> DataFrame:
+    """Lines containing a match of ``pattern``; stack traces and blanks go."""
+    return lines.where(F.col(value_col).rlike(pattern))
+
+
 def malformed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines that do not fit the log grammar, unchanged."""
     return lines.where(~matches_grammar(F.col(value_col)))

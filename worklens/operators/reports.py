@@ -94,3 +94,10 @@ def report_join_fanout(entries: DataFrame, allocations: DataFrame) -> DataFrame:
         F.col("entry_hours").alias("tracked_hours"),
         F.col("allocated_sum").cast("long").alias("allocated_hours"),
     )
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows for a quick look: any ``n`` rows, or the first ``n`` in
+    ``order_by`` order (a top-n sort, so only ``n`` rows per task reach the
+    final merge)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions.parsing import is_number, parse_date, to_int, to_number, yes_no
 from worklens.functions.text import MISSING_TOKENS, clean_text
+from worklens.operators.reports import preview
 from worklens.plans.sheets import allocation_landing, raw_allocations, raw_time_entries
 
 
@@ -46,4 +47,4 @@ def billable_text_parsing(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_clean_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """A handful of cleaned allocation rows for a quick look after loading."""
-    return allocation_landing(spark, root).limit(n)
+    return preview(allocation_landing(spark, root), n)

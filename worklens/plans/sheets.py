@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worklens.operators import cleaning, warehouse
 from worklens.session import fresh_location
+from worklens.sources.sheets import read_sheet
 from worklens.sources.tables import append_path, read_raw, spread_coarse
 
 SHEET_META = ["row_no"]
@@ -77,3 +78,18 @@ def stage_allocations(spark: SparkSession, root: str) -> DataFrame:
 def stage_time_entries(spark: SparkSession, root: str) -> DataFrame:
     """Staging view of the time-entries landing table: distinct rows of the eight columns."""
     return staged_time_entries(spark, root)
+
+
+def load_sheet_files(spark: SparkSession, source: str, sheet: str, landing_path: str, glob: str = "*.csv",
+                     multi_line: bool = True) -> DataFrame:
+    """Scan every landed CSV export of ``sheet`` ('allocations' or 'time_entries')
+    below ``source``, clean each file on its own and append the rows to the
+    landing table at ``landing_path``: one lazy plan ending in an append.
+    Returns the landing table."""
+    cleaners = {
+        "allocations": (cleaning.clean_allocations, cleaning.ALLOCATION_COLUMNS),
+        "time_entries": (cleaning.clean_time_entries, cleaning.TIME_ENTRY_COLUMNS),
+    }
+    clean, cols = cleaners[sheet]
+    raw = spread_coarse(read_sheet(spark, source, glob, multi_line))
+    return append_path(clean(raw).select(*cols), landing_path)
