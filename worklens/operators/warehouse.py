@@ -158,7 +158,7 @@ def fact_project_activity(entries: DataFrame, allocations: DataFrame, calendar:
     # project_id is a hash of the name alone, so one row per name gives the same
     # ids as every (project, client) row without the fan-out the final distinct
     # would remove again.
-    projects = dim_project(allocations).select("project_name", "project_id").distinct()
+    projects = dimension(allocations, "project", "project_id", "project_name")
     tasks = dim_task(allocations)
     members = dim_team_member(allocations)
     roles = dim_role(allocations)

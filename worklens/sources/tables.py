@@ -7,7 +7,8 @@ the session's shared checkpoint root), never to a machine-local folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from worklens.operators.fences import fence
 
 
 def spread_coarse(df: DataFrame) -> DataFrame:
@@ -21,15 +22,14 @@ def spread_coarse(df: DataFrame) -> DataFrame:
     pay for a shuffle of raw rows.
 
     Call it after the cheap column and row selection and before the costly
-    work. The always-true filter on the partition id that follows the
-    redistribution is not deterministic, so the optimizer keeps later filters
-    (which may evaluate parsing expressions) above it instead of moving them
-    back into the single scan task.
+    work. A fence after the redistribution keeps later filters (which may
+    evaluate parsing expressions) above it instead of letting the optimizer
+    move them back into the single scan task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target).where(F.spark_partition_id() >= 0)
+    return fence(df.repartition(target))
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
