@@ -127,3 +127,32 @@ def test_sorted_layout_skips_files_at_or_below_zero(spark, small, scratch):
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(hours,0.0)" in plan
     assert stored.where("hours <= 0").count() == 0
+
+
+def test_weekly_planned_vs_tracked_equals_day_by_day_spread(spark):
+    from worklens.operators.reports import weekly_planned_vs_tracked
+
+    d = dt.date
+    # Made-up allocations and entries for the test.
+    allocs = [("ann", d(2023, 7, 5), d(2023, 7, 18), 14), ("ann", d(2023, 7, 10), d(2023, 7, 10), 3),
+              ("bo", d(2023, 7, 1), d(2023, 7, 2), 10), (None, d(2023, 7, 1), d(2023, 7, 2), 99)]
+    entries = [("ann", d(2023, 7, 11), 2.5), ("ann", d(2023, 8, 1), 1.0), ("cy", d(2023, 7, 3), 4.0)]
+    a = spark.createDataFrame(allocs, "name string, start_date date, end_date date, estimated_hours long")
+    e = spark.createDataFrame(entries, "name string, date date, hours double")
+    got = {(r.name, r.week_start): (round(r.planned_hours, 9), r.tracked_hours)
+           for r in weekly_planned_vs_tracked(e, a).collect()}
+    expected = {}
+    for name, start, end, est in allocs:
+        if name is None:
+            continue
+        n = (end - start).days + 1
+        for i in range(n):
+            day = start + dt.timedelta(days=i)
+            week = day - dt.timedelta(days=day.weekday())
+            p, t = expected.get((name, week), (0.0, 0.0))
+            expected[(name, week)] = (p + est / n, t)
+    for name, day, hours in entries:
+        week = day - dt.timedelta(days=day.weekday())
+        p, t = expected.get((name, week), (0.0, 0.0))
+        expected[(name, week)] = (p, t + hours)
+    assert got == {k: (round(v[0], 9), v[1]) for k, v in expected.items()}

@@ -15,6 +15,7 @@ JOBS = {
     "report_join_fanout": reports.report_join_fanout,
     "report_inputs_bucketed": storage.report_inputs_bucketed,
     "project_tracked_vs_allocated": reports.project_tracked_vs_allocated,
+    "weekly_planned_vs_tracked": reports.weekly_planned_vs_tracked,
     "load_allocations": sheets.load_allocations,
     "load_time_entries": sheets.load_time_entries,
     "stage_allocations": sheets.stage_allocations,

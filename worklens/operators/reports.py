@@ -101,3 +101,40 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
     ``order_by`` order (a top-n sort, so only ``n`` rows per task reach the
     final merge)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def weekly_planned_vs_tracked(entries: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Planned against tracked hours per person and ISO week (weeks start on Monday).
+
+    An allocation's estimate is spread evenly over the days of its range, and
+    each week it touches gets the share of its days falling in that week;
+    tracked hours are the entries' hours in the week. Each allocation expands
+    to one row per week it touches (not per day), both sides are aggregated
+    per (name, week), and a union with a second aggregation combines them, so
+    weeks present on only one side appear with zero on the other.
+    """
+    week = F.date_trunc("week", F.col("start_date")).cast("date")
+    last_week = F.date_trunc("week", F.col("end_date")).cast("date")
+    days = F.datediff("end_date", "start_date") + 1
+    planned = (
+        allocations.where(F.col("name").isNotNull())
+        .select("name", "start_date", "end_date", "estimated_hours",
+                F.explode(F.sequence(week, last_week, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+        .select(
+            "name", "week_start",
+            (F.col("estimated_hours") * (F.datediff(F.least(F.col("end_date"), F.date_add("week_start", 6)),
+                                                    F.greatest(F.col("start_date"), F.col("week_start"))) + 1)
+             / days).alias("planned_hours"),
+        )
+        .groupBy("name", "week_start")
+        .agg(F.sum("planned_hours").alias("planned_hours"), F.lit(0.0).alias("tracked_hours"))
+    )
+    tracked = (
+        entries.where(F.col("name").isNotNull())
+        .groupBy("name", F.date_trunc("week", F.col("date")).cast("date").alias("week_start"))
+        .agg(F.lit(0.0).alias("planned_hours"), F.sum("hours").alias("tracked_hours"))
+    )
+    combined = planned.unionByName(tracked).groupBy("name", "week_start").agg(
+        F.sum("planned_hours").alias("planned_hours"), F.sum("tracked_hours").alias("tracked_hours"))
+    return combined.withColumn(
+        "utilisation", F.when(F.col("planned_hours") > 0, F.col("tracked_hours") / F.col("planned_hours")))

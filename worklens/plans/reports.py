@@ -60,3 +60,9 @@ def project_tracked_vs_allocated(spark: SparkSession, root: str) -> DataFrame:
         F.sum("allocated_hours").alias("allocated_hours"),
         F.sum("allocation_count").alias("allocation_count"),
     )
+
+
+def weekly_planned_vs_tracked(spark: SparkSession, root: str) -> DataFrame:
+    """Planned (allocation estimates spread over their days) against tracked hours per
+    person and ISO week, from the staged tables."""
+    return reports.weekly_planned_vs_tracked(staged_time_entries(spark, root), staged_allocations(spark, root))
