@@ -151,3 +151,14 @@ def test_load_sheet_files_equals_cleaning_the_rows(spark, scratch):
     assert loaded.count() == 1
     again = load_sheet_files(spark, f"{scratch}/in", "time_entries", f"{scratch}/landing")
     assert again.count() == 2
+
+
+def test_header_paths_agree(spark, scratch):
+    from worklens.sources.sheets import _headers_by_scan, sheet_headers
+
+    write_csv(scratch, "a.csv", ["Client", " Start Date ", "Note"], [["x", "y", "z\nw"]])
+    write_csv(scratch, "d/b.csv", ["\"Odd, Header\"", "Start Date", "Note"], [["1", "2", "3"]])
+    fast = sorted((r.path, tuple(r.header)) for r in sheet_headers(spark, scratch).collect())
+    scan = sorted((r.path, tuple(r.header)) for r in _headers_by_scan(spark, scratch, "*.csv", True).collect())
+    assert fast == scan
+    assert fast[0][1] == ("client", "start_date", "note")

@@ -9,6 +9,7 @@ and checks the third: every file's header, normalized, must be the same.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,21 +40,57 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.regexp_extract(file_path, "^.*?" + re.escape(bare) + "/(.*)$", 1)
 
 
-def sheet_headers(spark: SparkSession, root: str, glob: str = "*.csv", multi_line: bool = True) -> DataFrame:
-    """Each file's header record, normalized: one row per file (path, header array).
+# Bytes read from the start of each file to find its header record.
+HEADER_BYTES = 1 << 16
 
-    The header is the first record of the file's first block. Rows keep their
-    file order within a task, so the smallest monotonically increasing id among
-    a file's first-block rows is its first record; partial aggregation keeps
-    one row per file and task before the shuffle.
-    """
+
+def _arrow_uri(path: str) -> str:
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    for scheme in ("s3a://", "s3n://"):
+        if path.startswith(scheme):
+            return "s3://" + path[len(scheme):]
+    return path
+
+
+def _arrow_can_open(root: str) -> bool:
+    try:
+        import pyarrow.fs as pafs
+
+        uri = root if "://" in root else "file://" + os.path.abspath(root)
+        pafs.FileSystem.from_uri(_arrow_uri(uri))
+        return True
+    except Exception:
+        return False
+
+
+def _first_records(batches):
+    import csv
+    import io
+
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for pdf in batches:
+        headers = []
+        for path in pdf["path"]:
+            fs, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
+            with fs.open_input_stream(inner) as stream:
+                text = stream.read(HEADER_BYTES).decode("utf-8-sig", errors="replace")
+            record = next(csv.reader(io.StringIO(text, newline="")), [])
+            headers.append([normalize_header(h) for h in record])
+        yield pd.DataFrame({"path": pdf["path"], "header": headers})
+
+
+def _headers_by_scan(spark: SparkSession, root: str, glob: str, multi_line: bool) -> DataFrame:
+    # Rows keep their file order within a task, so the smallest monotonically
+    # increasing id among a file's first-block rows is its first record.
     raw = _reader(spark, glob, multi_line).option("header", "false").csv(root)
-    cols = raw.columns
     first = raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
-        F.array(*[F.col(c) for c in cols]).alias("record"),
+        F.array(*[F.col(c) for c in raw.columns]).alias("record"),
     ).where(F.col("block") == 0).groupBy("path").agg(F.min_by("record", "seq").alias("record"))
     normalized = F.transform(
         F.filter(F.col("record"), lambda x: x.isNotNull()),
@@ -62,6 +99,22 @@ def sheet_headers(spark: SparkSession, root: str, glob: str = "*.csv", multi_lin
     return first.select("path", normalized.alias("header"))
 
 
+def sheet_headers(spark: SparkSession, root: str, glob: str = "*.csv", multi_line: bool = True) -> DataFrame:
+    """Each file's header record, normalized: one row per file (path, header array).
+
+    The files are listed by Spark (metadata only) and each task reads just the
+    first bytes of its files to parse the header record, so checking headers
+    costs one small read per file rather than a second scan of the data. For
+    storage that Arrow's file systems cannot open, the header is taken from a
+    scan instead.
+    """
+    if not _arrow_can_open(root):
+        return _headers_by_scan(spark, root, glob, multi_line)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob).load(root).select("path"))
+    return files.mapInPandas(_first_records, "path string, header array<string>")
+
+
 def read_sheet(spark: SparkSession, root: str, glob: str = "*.csv", multi_line: bool = True,
                tokens=MISSING_TOKENS, file_col: str = "export_file") -> DataFrame:
     """One row per data row of every CSV file below ``root`` (any depth).
