@@ -156,3 +156,14 @@ def test_weekly_planned_vs_tracked_equals_day_by_day_spread(spark):
         p, t = expected.get((name, week), (0.0, 0.0))
         expected[(name, week)] = (p, t + hours)
     assert got == {k: (round(v[0], 9), v[1]) for k, v in expected.items()}
+
+
+def test_sorted_layout_splits_a_hot_value(spark, scratch):
+    from worklens.sources.tables import write_sorted
+
+    df = spark.range(4000).select((F.when(F.col("id") % 3 == 0, F.lit(1.5)).otherwise(F.col("id") / 100)).alias("hours"),
+                                  F.col("id"))
+    stored = write_sorted(df, f"{scratch}/sorted", ["hours"], partitions=8)
+    per_file = stored.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in per_file) < 4000 / 3
+    assert stored.count() == 4000

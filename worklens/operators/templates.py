@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# (pattern, replacement) pairs applied left to right.
+# (pattern, replacement) pairs applied left to right: quoted values, UUIDs,
+# addresses with optional port, host:port, paths of two or more segments,
+# hexadecimal literals, plain numbers, and last any other token holding a digit
+# (block ids, host names, generated names).
 TEMPLATE_MASKS = [
     (r"'[^']*'|\"[^\"]*\"", "<STR>"),
     (r"\b[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\b", "<UUID>"),
     (r"\b(?:\d{1,3}\.){3}\d{1,3}(?::\d+)?\b", "<IP>"),
     (r"\b(?:[A-Za-z][\w-]*\.)+[A-Za-z]{2,}:\d+\b", "<HOST>"),
-    (r"(?:[a-z][a-z0-9+.-]*://)?(?:/[\w.@%+-]+){2,}/?", "<PATH>"),
+    (r"(?:[a-z][a-z0-9+.-]*://)?(?:/[^\s/]+){2,}/?", "<PATH>"),
     (r"\b0x[0-9a-fA-F]+\b", "<HEX>"),
-    (r"\b[A-Za-z]+(?:_[A-Za-z0-9]+)*_\d[\w]*\b", "<ID>"),
-    (r"\b[0-9a-fA-F]*\d[0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*\b|\b[0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*\d[0-9a-fA-F]*\b", "<HEX>"),
     (r"[-+]?\b\d+(?:\.\d+)?(?:[eE][-+]?\d+)?\b", "<NUM>"),
+    (r"[\w.-]*\d[\w.-]*", "<ID>"),
 ]
 
 

@@ -7,6 +7,7 @@ the session's shared checkpoint root), never to a machine-local folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worklens.operators.fences import fence
 
@@ -92,8 +93,16 @@ def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str |
 def write_sorted(df: DataFrame, path: str, cols: list[str], partitions: int | None = None) -> DataFrame:
     """Store ``df`` range-partitioned and sorted by ``cols``: each file covers a
     narrow value range, so range filters skip files and row groups by their
-    min/max statistics. Returns the stored table."""
+    min/max statistics. Returns the stored table.
+
+    Range partitioning cannot split equal keys, so a hash of the whole row is
+    added as the last range key: a value shared by a large share of the rows
+    spreads over consecutive files instead of filling one task, and each file
+    still covers a narrow range of ``cols``.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    df.repartitionByRange(n, *[F.col(c) for c in cols], tie).sortWithinPartitions(*cols) \
+        .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
