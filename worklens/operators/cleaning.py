@@ -79,8 +79,11 @@ def clean_text_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return transform_present(df, cols, title)
 
 
-def _distinct_per_file(df: DataFrame, file_col: str | None, sheet_cols: list[str]) -> DataFrame:
-    key = ([file_col] if file_col else []) + sheet_cols
+def _distinct_per_file(df: DataFrame, file_col: str | None, sheet_cols: list[str],
+                       carry: list[str]) -> DataFrame:
+    # Carry columns are constant per file, so adding them to the key changes
+    # nothing, and it keeps them in every plan that reuses the cleaned rows.
+    key = ([file_col] if file_col else []) + carry + sheet_cols
     return df.dropDuplicates(key)
 
 
@@ -105,7 +108,7 @@ def clean_allocations(raw: DataFrame, file_col: str | None = "export_file", carr
     df = df.withColumns({"start_date": parse_date("start_date"), "end_date": parse_date("end_date")})
     df = valid_range(df, "start_date", "end_date")
     df = df.withColumn("estimated_hours", to_int("estimated_hours", 0))
-    df = _distinct_per_file(df, file_col, sheet_cols)
+    df = _distinct_per_file(df, file_col, sheet_cols, carry)
     return clean_text_columns(df, ALLOCATION_TEXT)
 
 
@@ -134,4 +137,4 @@ def clean_time_entries(raw: DataFrame, file_col: str | None = "export_file", car
     df = drop_incomplete(df, TIME_ENTRY_REQUIRED)
     df = clean_text_columns(df, TIME_ENTRY_TEXT)
     df = fill_defaults(df, {"note": DEFAULT_NOTE})
-    return _distinct_per_file(df, file_col, sheet_cols)
+    return _distinct_per_file(df, file_col, sheet_cols, carry)

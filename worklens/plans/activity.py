@@ -97,9 +97,10 @@ def export_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
 
     Repeats are counted without joining rows back: each distinct entry's first
     file is found by one aggregation, and a file's repeats are its kept rows
-    minus the entries it delivered first.
+    minus the entries it delivered first. Both aggregations start from the same
+    cleaned rows, so the cleaning runs once and its exchange is reused.
     """
-    clean = cleaned_time_entries(spark, root)
+    clean = cleaned_time_entries(spark, root).select("export_file", "landed_at", *TIME_ENTRY_COLUMNS)
     raw = raw_time_entries(spark, root).groupBy("export_file").agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("raw_rows"))
     kept = clean.groupBy("export_file").agg(F.count(F.lit(1)).alias("clean_rows"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from worklens.operators import cleaning, warehouse
+from worklens.operators.fences import fence
 from worklens.session import fresh_location
 from worklens.sources.sheets import read_sheet
 from worklens.sources.tables import append_path, read_raw, spread_coarse
@@ -27,13 +28,22 @@ def raw_time_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaned_allocations(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned allocation rows of every export file, still tagged with the file."""
-    return cleaning.clean_allocations(spread_coarse(raw_allocations(spark, root).drop(*SHEET_META)))
+    """Cleaned allocation rows of every export file, still tagged with the file.
+
+    The fence at the end keeps filters that later steps infer (such as a
+    lookup's NOT NULL key) above the cleaning, so every consumer of the
+    cleaned rows within one job shares the same plan and Spark computes the
+    per-file deduplication once and reuses it.
+    """
+    raw = raw_allocations(spark, root).drop(*SHEET_META)
+    return fence(cleaning.clean_allocations(spread_coarse(raw)))
 
 
 def cleaned_time_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned time-entry rows of every export file, still tagged with the file."""
-    return cleaning.clean_time_entries(spread_coarse(raw_time_entries(spark, root).drop(*SHEET_META)))
+    """Cleaned time-entry rows of every export file, still tagged with the file (fenced
+    like the allocations)."""
+    raw = raw_time_entries(spark, root).drop(*SHEET_META)
+    return fence(cleaning.clean_time_entries(spread_coarse(raw)))
 
 
 def allocation_landing(spark: SparkSession, root: str) -> DataFrame:
