@@ -167,3 +167,11 @@ def test_sorted_layout_splits_a_hot_value(spark, scratch):
     per_file = stored.groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) < 4000 / 3
     assert stored.count() == 4000
+
+
+def test_connected_groups_settle_a_long_chain_in_few_rounds(spark):
+    # A single chain of 400 people linked through 399 projects.
+    edges = [(f"p{i:04d}", f"j{i:04d}") for i in range(399)] + [(f"p{i + 1:04d}", f"j{i:04d}") for i in range(399)]
+    df = spark.createDataFrame(edges, "name string, project string")
+    got = connected_groups(df, "name", "project", max_rounds=14).collect()
+    assert {(r.group_key, r.group_size) for r in got} == {("p0000", 400)}

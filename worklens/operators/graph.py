@@ -1,13 +1,24 @@
-"""Connected components of a two-sided graph by iterative minimum-label propagation.
-
-Nodes on the left (people) and right (projects) are linked by edges; each
-left node's label starts as its own value, and every round pushes the
-smallest label across each edge and back. After as many rounds as the
-component diameter needs, every left node carries the smallest left value of
-its component. Each round is two grouped minima and two joins; lineage is cut
-by a reliable checkpoint every round so long chains neither grow the plan nor
-replay from the source after an executor loss. Convergence is tested with a
-count of changed labels, a single number returned to the driver.
+"""Connected components of a two-sided graph with minimum-label hooking and shortcuts.
+
+People (left) and projects (right) become one vertex set: each value is
+prefixed so that every left vertex sorts before every right vertex and left
+vertices keep their code-point order. Every vertex starts labelled with
+itself; each round
+
+1. hooks: a vertex takes the smallest label among itself and its neighbours;
+2. shortcuts: a vertex takes the label of its label (pointer jumping).
+
+Labels only decrease and always name a vertex of the same component, and at
+the fixed point every vertex of a component carries the component's smallest
+vertex, which is its smallest left value. The shortcut roughly doubles how
+far a label travels per round, so a chain of n vertices settles in about
+log n rounds rather than n.
+
+Each round is a few joins and one grouped minimum; the joins on a hot label
+or a high-degree vertex are equi-joins that adaptive execution can split.
+Labels are checkpointed to the shared checkpoint folder every round, so the
+plan stays short and an executor loss never replays earlier rounds; the only
+value returned to the driver per round is a count of changed labels.
 """
 
 from __future__ import annotations
@@ -15,22 +26,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LEFT, _RIGHT = "0", "1"
+
+
+def _hook(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    neighbour_min = (edges.join(labels.withColumnRenamed("v", "src"), "src")
+                     .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("nl")))
+    return labels.join(neighbour_min, "v", "left").select(
+        "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
+
+
+def _shortcut(labels: DataFrame) -> DataFrame:
+    parent = labels.select(F.col("v").alias("p"), F.col("label").alias("pl"))
+    return labels.join(parent, labels["label"] == parent["p"], "inner").select("v", F.col("pl").alias("label"))
+
 
-def connected_groups(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
+def connected_groups(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
     """One row per left value: ``group_key`` (smallest left value of its component,
     by code point) and ``group_size`` (left values in the component)."""
-    links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    links = links.checkpoint()
-    labels = links.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
+    links = edges.select(F.concat(F.lit(_LEFT), F.col(left)).alias("a"),
+                         F.concat(F.lit(_RIGHT), F.col(right)).alias("b")) \
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
+    directed = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
+    labels = directed.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
     for _ in range(max_rounds):
-        right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        new_labels = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.alias("n").join(labels.alias("o"), left).where(F.col("n.label") != F.col("o.label")).count()
+        new_labels = _shortcut(_hook(directed, labels)).checkpoint()
+        changed = new_labels.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).count()
         labels = new_labels
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(left, F.col("label").alias("group_key"), "group_size")
+    people = labels.where(F.col("v").startswith(_LEFT)).select(
+        F.substring("v", 2, 1 << 30).alias(left), F.substring("label", 2, 1 << 30).alias("group_key"))
+    sizes = people.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
+    return people.join(sizes, "group_key").select(left, "group_key", "group_size")
