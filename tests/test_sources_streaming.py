@@ -162,3 +162,58 @@ def test_header_paths_agree(spark, scratch):
     scan = sorted((r.path, tuple(r.header)) for r in _headers_by_scan(spark, scratch, "*.csv", True).collect())
     assert fast == scan
     assert fast[0][1] == ("client", "start_date", "note")
+
+
+def _write_log(base: str, name: str, lines, mtime: float) -> None:
+    path = os.path.join(base, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as fh:
+        fh.write("".join(line + "\n" for line in lines))
+    os.utime(path, (mtime, mtime))
+
+
+def test_watermarked_windows_drop_late_lines(spark, scratch):
+    from worklens.streaming.logs import watermarked_window_counts
+
+    base = local(f"{scratch}/logs")
+    now = time.time()
+    # Made-up log lines for the test, arriving in three files.
+    _write_log(base, "a.log", ["19/04/10 10:05:00 INFO a.B: x", "19/04/10 11:10:00 INFO a.B: y"], now - 300)
+    _write_log(base, "b.log", ["19/04/10 15:00:00 INFO a.B: z"], now - 200)
+    _write_log(base, "c.log", ["19/04/10 10:30:00 INFO a.B: late", "19/04/10 16:30:00 INFO a.B: w"], now - 100)
+    _write_log(base, "d.log", ["19/04/10 10:45:00 INFO a.B: after the window closed"], now - 50)
+    out = watermarked_window_counts(spark, f"{scratch}/logs", f"{scratch}/sink", f"{scratch}/checkpoint",
+                                    lateness="2 hours", max_files_per_trigger=1)
+    got = sorted((r.window_start.hour, r.log_count) for r in out.collect())
+    # The 10:30 line arrives in the batch that moves the watermark past its
+    # window and is still counted; the 10:45 line arrives after the window was
+    # finalized and is dropped. Windows after 14:30 are still open.
+    assert got == [(10, 2), (11, 1)]
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, scratch):
+    from worklens.streaming.ingest import SHEETS, _writer
+
+    columns, clean, out_cols = SHEETS["time_entries"]
+    batch = spark.createDataFrame([("f.csv", *ALLOC_ROWS[0])], "export_file string, " +
+                                  ", ".join(f"{c} string" for c in columns))
+    write = _writer(clean, out_cols, f"{scratch}/landing")
+    write(batch, 7)
+    write(batch, 7)
+    assert spark.read.parquet(f"{scratch}/landing").count() == 1
+
+
+def test_daily_refresh_is_stable_on_rerun(spark, scratch):
+    from worklens.streaming.refresh import daily_sheet_refresh
+
+    now = time.time()
+    alloc_header = ["Client", "Project", "Role", "Name", "Task", "Start Date", "End Date", "Estimated Hours"]
+    write_csv(f"{scratch}/alloc", "a/2023-07-03.csv", alloc_header,
+              [["acme", "site", "dev", "ann", "ux", "2023-07-03", "2023-07-20", "10"]], now - 100)
+    write_csv(f"{scratch}/entries", "t/2023-07-10.csv", ENTRY_HEADER,
+              [["acme", "site", "ann", "ux", "2023-07-04", "2", "n", "Yes"]], now - 100)
+    args = (f"{scratch}/alloc", f"{scratch}/entries", f"{scratch}/state", f"{scratch}/warehouse")
+    first = sorted(tuple(r) for r in daily_sheet_refresh(spark, *args).collect())
+    second = sorted(tuple(r) for r in daily_sheet_refresh(spark, *args).collect())
+    assert first == second
+    assert ("fact_project_activity", "built", 1) in first

@@ -168,7 +168,7 @@ def build_warehouse(spark: SparkSession, root: str, location: str | None = None,
     statuses = []
     for name, ok, make in plan:
         if ok:
-            stored = materialize(make(), f"{name}_{base.rsplit('-', 1)[-1]}", "table", path=f"{base}/{name}")
+            stored = materialize(make(), name, "table", path=f"{base}/{name}")
             statuses.append((name, "built", stored.count()))
         else:
             statuses.append((name, "skipped", None))

@@ -63,8 +63,10 @@ def append_path(df: DataFrame, path: str) -> DataFrame:
 def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None) -> DataFrame:
     """Expose a result as a stored table (replacing any earlier version) or as a view.
 
-    ``kind="table"`` writes and returns the stored table read back;
-    ``kind="view"`` registers a temporary view and stores nothing.
+    ``kind="table"`` stores the rows: at ``path`` when given (Parquet,
+    overwritten, and registered under ``name`` as a view of the stored files),
+    otherwise as the catalog table ``name``. It returns the stored table read
+    back. ``kind="view"`` registers a temporary view and stores nothing.
     """
     spark = df.sparkSession
     if kind == "view":
@@ -72,12 +74,14 @@ def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None
         return spark.table(name)
     if kind != "table":
         raise ValueError(f"unknown materialization {kind!r}")
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    if path is None:
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+    df.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
 
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
