@@ -46,7 +46,10 @@ def compose(body: str) -> str:
             ctes.append(_strip_comments((SQL_DIR / f"{shared}.sql").read_text()))
     if not ctes:
         return body
-    prefix = "WITH " + ",\n".join(ctes)
+    recursive = re.match(r"(?i)^with\s+recursive\b", body)
+    prefix = ("WITH RECURSIVE " if recursive else "WITH ") + ",\n".join(ctes)
+    if recursive:
+        return prefix + ",\n" + re.sub(r"(?i)^with\s+recursive\b", "", body, count=1)
     if re.match(r"(?i)^with\b", body):
         return prefix + ",\n" + re.sub(r"(?i)^with\b", "", body, count=1)
     return prefix + "\n" + body
