@@ -190,3 +190,14 @@ def test_log_counts(spark):
         [("storage.BlockManager:", 20, 2), ("executor.Executor:", 21, 1), ("util.Utils:", None, 1)],
         key=lambda r: (r[0], r[1] is not None, r[1] or 0))
     assert logs.malformed_lines(lines).count() == 3
+
+
+def test_loading_twice_leaves_staging_unchanged(spark, small, scratch):
+    from worklens.plans import sheets
+
+    once = sheets.load_time_entries(spark, small, f"{scratch}/landing")
+    rows_once = once.count()
+    staged_once = sorted(map(repr, warehouse.stage_time_entries(once).collect()))
+    twice = sheets.load_time_entries(spark, small, f"{scratch}/landing")
+    assert twice.count() == 2 * rows_once
+    assert sorted(map(repr, warehouse.stage_time_entries(twice).collect())) == staged_once
