@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,11 +167,14 @@ def build_warehouse(spark: SparkSession, root: str, location: str | None = None,
          lambda: warehouse.fact_project_activity(staged_entries, staged_allocs, calendar,
                                                  warehouse.calendar_days(start, end))),
     ]
-    statuses = []
-    for name, ok, make in plan:
-        if ok:
-            stored = materialize(make(), name, "table", path=f"{base}/{name}")
-            statuses.append((name, "built", stored.count()))
-        else:
-            statuses.append((name, "skipped", None))
+
+    def store(name: str, make) -> int:
+        return materialize(make(), name, "table", path=f"{base}/{name}").count()
+
+    # The tables are independent, so their jobs run concurrently: small
+    # dimensions overlap with the fact instead of queueing behind it.
+    with ThreadPoolExecutor(max_workers=len(plan)) as pool:
+        futures = {name: pool.submit(store, name, make) for name, ok, make in plan if ok}
+        statuses = [(name, "built", futures[name].result()) if ok else (name, "skipped", None)
+                    for name, ok, _ in plan]
     return spark.createDataFrame(statuses, "table_name string, status string, row_count bigint")
