@@ -2,9 +2,10 @@
 
 A well-formed line holds ``yy/MM/dd HH:mm:ss LEVEL component content`` with one
 whitespace character between fields, possibly after a prefix. The pattern runs
-once per line: the leftmost match is extracted whole, and its five fields are
-then cut out by position and by the first two whitespace characters after the
-time, which is exactly how the pattern's groups split a match.
+once per line: the leftmost match is extracted whole; date and time are cut
+out by position, level and component by short patterns anchored at the start
+of the rest, and the content is what follows, which is exactly how the
+grammar's groups split a match.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Log parsing and counting.
 
-Parsing is one projection over the lines (one regular-expression run per line)
-followed by a filter; counting is a grouped aggregate with partial aggregation
-before the shuffle, so a component holding a large share of all lines only
-adds one partial row per task.
+Parsing runs the grammar once per line and explodes the (at most one) match,
+so lines without a match drop out with no second pattern run; counting is a
+grouped aggregate with partial aggregation before the shuffle, so a component
+holding a large share of all lines only adds one partial row per task.
 """
 
 from __future__ import annotations
