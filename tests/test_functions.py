@@ -197,3 +197,35 @@ def test_log_timestamp_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert epoch == int(dt.datetime(2017, 3, 26, 2, 30, tzinfo=dt.timezone.utc).timestamp())
+
+
+GRAMMAR = regex.compile(r"(\d{2}/\d{2}/\d{2})\s(\d{2}:\d{2}:\d{2})\s([A-Z]+)\s([^\s]+)\s(.*)", regex.DOTALL)
+SEPARATORS = st.sampled_from([" ", "\t", "  ", "\x0b", ""])
+TOKENS = st.text(alphabet=st.sampled_from(list("aZ:.-_0917 ") + ["é", "\t", "ж"]), min_size=0, max_size=8)
+
+
+@st.composite
+def log_lines(draw):
+    # Made-up log lines for the test: well-formed, broken and prefixed variants.
+    date = draw(st.sampled_from(["17/06/09", "19/13/45", "1/2/03", "19/02/30"]))
+    time_ = draw(st.sampled_from(["20:10:40", "24:00:00", "2:10:40", "23:59:60"]))
+    level = draw(st.sampled_from(["INFO", "WARN", "info", "E", ""]))
+    parts = [draw(TOKENS), date, draw(SEPARATORS), time_, draw(SEPARATORS), level, draw(SEPARATORS),
+             draw(TOKENS), draw(SEPARATORS), draw(TOKENS)]
+    return "".join(parts)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(log_lines(), min_size=1, max_size=30))
+def test_log_fields_match_python_groups(spark, lines):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string").orderBy("i")
+    m = log_match("value")
+    f = log_fields(m)
+    rows = df.select(m.alias("m"), *[f[k].alias(k) for k in ("log_date", "log_time", "level", "component",
+                                                              "content")]).collect()
+    for line, row in zip(lines, rows):
+        found = GRAMMAR.search(line)
+        if found is None:
+            assert row.m == "", line
+        else:
+            assert (row.log_date, row.log_time, row.level, row.component, row.content) == found.groups(), line
