@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.parsing import parse_date, to_int, to_number, yes_no
+from worklens.operators.fences import fence
 from worklens.functions.text import MISSING_TOKENS, null_if_missing, strip, title
 
 ALLOCATION_COLUMNS = ["client", "project", "role", "name", "task", "start_date", "end_date", "estimated_hours"]
@@ -106,7 +107,9 @@ def clean_allocations(raw: DataFrame, file_col: str | None = "export_file", carr
     sheet_cols = _sheet_columns(df, file_col, carry)
     df = df.withColumns({c: null_if_missing(c, tokens) for c in sheet_cols})
     df = df.withColumns({"start_date": parse_date("start_date"), "end_date": parse_date("end_date")})
-    df = valid_range(df, "start_date", "end_date")
+    # The fence keeps the range filter from being pushed below the parse,
+    # where it would evaluate both date parses a second time.
+    df = valid_range(fence(df), "start_date", "end_date")
     df = df.withColumn("estimated_hours", to_int("estimated_hours", 0))
     df = _distinct_per_file(df, file_col, sheet_cols, carry)
     return clean_text_columns(df, ALLOCATION_TEXT)
@@ -132,9 +135,10 @@ def clean_time_entries(raw: DataFrame, file_col: str | None = "export_file", car
     parsers = {"date": parse_date, "hours": to_number, "billable": yes_no}
     df = df.withColumns({c: fn(c) for c, fn in parsers.items() if c in df.columns})
     # Stripping and title-casing keep NULL as NULL and non-NULL as non-NULL, so
-    # incomplete rows can go before the (costly) text normalization; the filter
-    # then never has to evaluate it.
-    df = drop_incomplete(df, TIME_ENTRY_REQUIRED)
+    # incomplete rows can go before the (costly) text normalization; the fence
+    # keeps that filter from being pushed below the parse, where it would
+    # evaluate the date and hours parses a second time.
+    df = drop_incomplete(fence(df), TIME_ENTRY_REQUIRED)
     df = clean_text_columns(df, TIME_ENTRY_TEXT)
     df = fill_defaults(df, {"note": DEFAULT_NOTE})
     return _distinct_per_file(df, file_col, sheet_cols, carry)

@@ -1,9 +1,10 @@
 """An optimizer fence: keep later filters above a point in the plan.
 
 Catalyst moves filters as far down as it can, inlining the expressions they
-refer to. That is usually right, but not after spreading a coarse input over
-all cores: a filter that parses or cleans would move back into the single
-scan task that read the input.
+refer to. That is usually right, but not in two cases: after spreading a
+coarse input over all cores, a filter that parses or cleans would move back
+into the single scan task that read the input; and a filter on a parsed value
+would be pushed below the projection that parses it, so the parse runs twice.
 
 A filter on the partition id that is always true is not deterministic, so no
 filter is pushed through it; it costs one comparison per row and stays inside

@@ -20,7 +20,7 @@ from worklens.sources.tables import materialize, read_raw, spread_coarse
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every ``.log`` file of the landing folder (the path filter reaches
     the scan; the lines are then spread over all cores if the input is coarse)."""
-    return spread_coarse(ops.log_files_only(read_raw(spark, root, "log_lines")))
+    return spread_coarse(ops.log_files_only(read_raw(spark, root, "log_lines")), ["path", "line_no"])
 
 
 def log_files(spark: SparkSession, root: str) -> DataFrame:

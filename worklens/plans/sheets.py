@@ -18,6 +18,9 @@ from worklens.sources.tables import append_path, read_raw, spread_coarse
 
 SHEET_META = ["row_no"]
 
+# A sheet row is identified by its file and its position in the file.
+ROW_KEY = ["export_file", "row_no"]
+
 
 def raw_allocations(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "allocation_rows")
@@ -35,15 +38,15 @@ def cleaned_allocations(spark: SparkSession, root: str) -> DataFrame:
     cleaned rows within one job shares the same plan and Spark computes the
     per-file deduplication once and reuses it.
     """
-    raw = raw_allocations(spark, root).drop(*SHEET_META)
-    return fence(cleaning.clean_allocations(spread_coarse(raw)))
+    raw = spread_coarse(raw_allocations(spark, root), ROW_KEY).drop(*SHEET_META)
+    return fence(cleaning.clean_allocations(raw))
 
 
 def cleaned_time_entries(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned time-entry rows of every export file, still tagged with the file (fenced
     like the allocations)."""
-    raw = raw_time_entries(spark, root).drop(*SHEET_META)
-    return fence(cleaning.clean_time_entries(spread_coarse(raw)))
+    raw = spread_coarse(raw_time_entries(spark, root), ROW_KEY).drop(*SHEET_META)
+    return fence(cleaning.clean_time_entries(raw))
 
 
 def allocation_landing(spark: SparkSession, root: str) -> DataFrame:

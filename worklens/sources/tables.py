@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from worklens.operators.fences import fence
 
 
-def spread_coarse(df: DataFrame) -> DataFrame:
+def spread_coarse(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread an input over every core when it arrives in fewer partitions.
 
     A Parquet row group is never split, so a small table can land in a single
@@ -22,15 +22,19 @@ def spread_coarse(df: DataFrame) -> DataFrame:
     robin; inputs with enough partitions are left alone, so large scans never
     pay for a shuffle of raw rows.
 
-    Call it after the cheap column and row selection and before the costly
-    work. A fence after the redistribution keeps later filters (which may
-    evaluate parsing expressions) above it instead of letting the optimizer
-    move them back into the single scan task.
+    ``keys`` naming a unique key (such as file and line number) spread the rows
+    by its hash; without them rows are dealt round robin, which Spark sorts
+    first so that a retried task deals the same rows again. Call it after the
+    cheap column and row selection and before the costly work. A fence after
+    the redistribution keeps later filters (which may evaluate parsing
+    expressions) above it instead of letting the optimizer move them back into
+    the single scan task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return fence(df.repartition(target))
+    spread = df.repartition(target, *keys) if keys else df.repartition(target)
+    return fence(spread)
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
