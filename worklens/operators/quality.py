@@ -56,6 +56,7 @@ class Check:
 
 
 def status(failures: Column) -> Column:
+    """'pass' when a check found no failures, else 'fail'."""
     return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail"))
 
 

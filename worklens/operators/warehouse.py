@@ -54,14 +54,17 @@ def dimension(df: DataFrame, col: str, id_col: str, name_col: str) -> DataFrame:
 
 
 def dim_client(allocations: DataFrame) -> DataFrame:
+    """Each client of the allocations with the MD5 of its name."""
     return dimension(allocations, "client", "client_id", "client_name")
 
 
 def dim_role(allocations: DataFrame) -> DataFrame:
+    """Each role of the allocations with the MD5 of its name."""
     return dimension(allocations, "role", "role_id", "role_name")
 
 
 def dim_task(allocations: DataFrame) -> DataFrame:
+    """Each task of the allocations with the MD5 of its name."""
     return dimension(allocations, "task", "task_id", "task_name")
 
 
@@ -129,6 +132,7 @@ def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> Dat
 
 
 def calendar_days(start=CALENDAR_START, end=CALENDAR_END) -> int:
+    """Number of days in the calendar from ``start`` to ``end``, both included."""
     return (_as_date(end) - _as_date(start)).days + 1
 
 

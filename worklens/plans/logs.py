@@ -24,6 +24,7 @@ def log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_files(spark: SparkSession, root: str) -> DataFrame:
+    """The listing rows of every ``.log`` file (path, app, host, modification time)."""
     return ops.log_files_only(read_raw(spark, root, "log_files"))
 
 
@@ -43,10 +44,12 @@ def log_component_hour_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_counts_by_level_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines per level and hour of day (NULL hour is a group)."""
     return ops.log_counts(parsed_lines(spark, root), ("level", "hour"))
 
 
 def log_counts_by_component_day(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines per component and UTC calendar day (NULL day for bad timestamps)."""
     return ops.log_counts(ops.with_log_day(parsed_lines(spark, root)), ("component", "day"))
 
 

@@ -23,10 +23,12 @@ ROW_KEY = ["export_file", "row_no"]
 
 
 def raw_allocations(spark: SparkSession, root: str) -> DataFrame:
+    """The raw allocation sheet rows of the landing folder."""
     return read_raw(spark, root, "allocation_rows")
 
 
 def raw_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The raw time-entry sheet rows of the landing folder."""
     return read_raw(spark, root, "time_entry_rows")
 
 
@@ -60,10 +62,12 @@ def time_entry_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_allocations(spark: SparkSession, root: str) -> DataFrame:
+    """Staged allocations as a lazy DataFrame (nothing stored)."""
     return warehouse.stage_allocations(allocation_landing(spark, root))
 
 
 def staged_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Staged time entries as a lazy DataFrame (nothing stored)."""
     return warehouse.stage_time_entries(time_entry_landing(spark, root))
 
 

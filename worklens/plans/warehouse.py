@@ -46,6 +46,7 @@ def dim_team_member(spark: SparkSession, root: str, location: str | None = None)
 
 def fact_frame(spark: SparkSession, root: str, start=warehouse.CALENDAR_START,
                end=warehouse.CALENDAR_END) -> DataFrame:
+    """The activity fact as a lazy DataFrame over the given calendar bounds."""
     calendar = warehouse.dim_date(spark, start, end)
     return warehouse.fact_project_activity(staged_time_entries(spark, root), staged_allocations(spark, root),
                                            calendar, warehouse.calendar_days(start, end))
