@@ -36,18 +36,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     that would lose data with the executor that wrote it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared storage configured: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) to a folder every executor can reach"
         )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/worklens/{label}-{uuid.uuid4().hex[:12]}"

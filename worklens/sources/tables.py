@@ -30,8 +30,13 @@ def spread_coarse(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     expressions) above it instead of letting the optimizer move them back into
     the single scan task.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) cannot see partition counts.
+        return df
+    if partitions >= target:
         return df
     spread = df.repartition(target, *keys) if keys else df.repartition(target)
     return fence(spread)
