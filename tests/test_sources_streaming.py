@@ -217,3 +217,12 @@ def test_daily_refresh_is_stable_on_rerun(spark, scratch):
     second = sorted(tuple(r) for r in daily_sheet_refresh(spark, *args).collect())
     assert first == second
     assert ("fact_project_activity", "built", 1) in first
+
+
+def test_read_sheet_without_multiline_matches(spark, scratch):
+    rows = [[f"client {i}", f"2023-07-{1 + i % 28:02d}", f" note {i} "] for i in range(200)]
+    write_csv(scratch, "big/a.csv", ["Client", "Start Date", "Note"], rows)
+    write_csv(scratch, "big/b.csv", ["Client", "Start Date", "Note"], rows[:7])
+    lines = sorted(map(repr, read_sheet(spark, scratch, multi_line=False).collect()))
+    whole = sorted(map(repr, read_sheet(spark, scratch, multi_line=True).collect()))
+    assert lines == whole and len(lines) == 207
