@@ -226,3 +226,11 @@ def test_read_sheet_without_multiline_matches(spark, scratch):
     lines = sorted(map(repr, read_sheet(spark, scratch, multi_line=False).collect()))
     whole = sorted(map(repr, read_sheet(spark, scratch, multi_line=True).collect()))
     assert lines == whole and len(lines) == 207
+
+
+def test_read_logs_splits_on_line_feeds_only(spark, scratch):
+    base = local(scratch)
+    os.makedirs(base, exist_ok=True)
+    with open(os.path.join(base, "cr.log"), "w", newline="") as fh:
+        fh.write("a\rb\nc\n")
+    assert sorted(r.value for r in read_logs(spark, scratch).collect()) == ["a\rb", "c"]

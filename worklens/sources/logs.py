@@ -13,14 +13,16 @@ def read_logs(spark: SparkSession, root: str, glob: str = "*.log") -> DataFrame:
     matches ``glob`` (so ``*.log`` skips ``.log.1`` and ``.out`` files).
 
     Columns: ``path`` (relative to ``root``) and ``value`` (the line without its
-    line feed; empty lines included).
+    line feed; empty lines included). Only a line feed ends a line, so a
+    carriage return inside a line stays in its text.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .option("lineSep", "\n").text(root))
     return lines.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "value")
 
 
 def log_stream(spark: SparkSession, root: str, glob: str = "*.log", max_files_per_trigger: int = 64) -> DataFrame:
     """A stream of the lines of newly arrived log files, oldest file first."""
     lines = (spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-             .option("maxFilesPerTrigger", str(max_files_per_trigger)).text(root))
+             .option("lineSep", "\n").option("maxFilesPerTrigger", str(max_files_per_trigger)).text(root))
     return lines.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "value")
