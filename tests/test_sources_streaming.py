@@ -234,3 +234,19 @@ def test_read_logs_splits_on_line_feeds_only(spark, scratch):
     with open(os.path.join(base, "cr.log"), "w", newline="") as fh:
         fh.write("a\rb\nc\n")
     assert sorted(r.value for r in read_logs(spark, scratch).collect()) == ["a\rb", "c"]
+
+
+def test_table_helpers(spark, scratch):
+    from worklens.session import fresh_table_name
+    from worklens.sources.tables import append_table, materialize, read_table
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, v string")
+    name = fresh_table_name("landing")
+    append_table(df, name, path=f"{scratch}/landing")
+    assert append_table(df, name, path=f"{scratch}/landing").count() == 4
+    assert read_table(spark, name).count() == 4
+    view = materialize(df, fresh_table_name("view"), "view")
+    assert view.count() == 2
+    assert materialize(df, fresh_table_name("dim"), "table", path=f"{scratch}/dim").count() == 2
+    replaced = materialize(df.where("id = 1"), fresh_table_name("dim"), "table", path=f"{scratch}/dim")
+    assert replaced.count() == 1
