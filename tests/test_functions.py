@@ -229,3 +229,14 @@ def test_log_fields_match_python_groups(spark, lines):
             assert row.m == "", line
         else:
             assert (row.log_date, row.log_time, row.level, row.component, row.content) == found.groups(), line
+
+
+def test_regex_fields_and_timestamp_from(spark):
+    from worklens.functions import regex_fields, timestamp_from
+
+    pattern = r"(\d{2}/\d{2}/\d{2})\s(\d{2}:\d{2}:\d{2})\s([A-Z]+)"
+    df = spark.createDataFrame([("17/06/09 20:10:40 INFO x",), ("no match",), ("17/13/45 03:00:00 WARN y",)], "v string")
+    rows = df.select(*regex_fields("v", pattern, ["d", "t", "lvl"])).collect()
+    assert [tuple(r) for r in rows] == [("17/06/09", "20:10:40", "INFO"), ("", "", ""), ("17/13/45", "03:00:00", "WARN")]
+    stamps = df.select(*regex_fields("v", pattern, ["d", "t", "lvl"])).select(timestamp_from("d", "t").alias("ts")).collect()
+    assert [r.ts for r in stamps] == [dt.datetime(2017, 6, 9, 20, 10, 40), None, None]
