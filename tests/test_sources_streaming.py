@@ -250,3 +250,12 @@ def test_table_helpers(spark, scratch):
     assert materialize(df, fresh_table_name("dim"), "table", path=f"{scratch}/dim").count() == 2
     replaced = materialize(df.where("id = 1"), fresh_table_name("dim"), "table", path=f"{scratch}/dim")
     assert replaced.count() == 1
+
+
+def test_read_sheet_quoted_empty_field_is_null(spark, scratch):
+    base = local(scratch)
+    os.makedirs(base, exist_ok=True)
+    with open(os.path.join(base, "q.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('Client,Note\n"",""\n"x",\n')
+    got = {(r.client, r.note) for r in read_sheet(spark, scratch).collect()}
+    assert got == {(None, None), ("x", None)}
