@@ -201,3 +201,14 @@ def test_loading_twice_leaves_staging_unchanged(spark, small, scratch):
     twice = sheets.load_time_entries(spark, small, f"{scratch}/landing")
     assert twice.count() == 2 * rows_once
     assert sorted(map(repr, warehouse.stage_time_entries(twice).collect())) == staged_once
+
+
+def test_preview_and_matching_lines(spark):
+    from worklens.operators.reports import preview
+
+    df = spark.range(50).selectExpr("id", "50 - id AS score")
+    assert preview(df, 5).count() == 5
+    assert [r.id for r in preview(df, 3, ["score"]).collect()] == [49, 48, 47]
+    assert preview(df.where("id < 2"), 5).count() == 2
+    lines = spark.createDataFrame([(v,) for v in LOG_LINES], "value string")
+    assert logs.matching_lines(lines).count() == 4
