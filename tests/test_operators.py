@@ -6,13 +6,16 @@ import datetime as dt
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from worklens.operators.graph import connected_groups
+from worklens.operators import graph
+from worklens.operators.graph import connected_components, connected_groups
 from worklens.operators.intervals import overlap_stats
 from worklens.operators.ordered import running_count
 from worklens.operators.templates import message_template
 from worklens.plans import logs, planning, reports, storage
+from worklens.sources.tables import stored
 
 
 def brute_overlaps(rows):
@@ -169,9 +172,31 @@ def test_sorted_layout_splits_a_hot_value(spark, scratch):
     assert stored.count() == 4000
 
 
-def test_connected_groups_settle_a_long_chain_in_few_rounds(spark):
-    # A single chain of 400 people linked through 399 projects.
-    edges = [(f"p{i:04d}", f"j{i:04d}") for i in range(399)] + [(f"p{i + 1:04d}", f"j{i:04d}") for i in range(399)]
-    df = spark.createDataFrame(edges, "name string, project string")
-    got = connected_groups(df, "name", "project", max_rounds=14).collect()
-    assert {(r.group_key, r.group_size) for r in got} == {("p0000", 400)}
+def _chain(order):
+    """People linked in a row through shared projects, named by their place in ``order``."""
+    names = [f"p{k:04d}" for k in order]
+    return [(name, f"j{i:04d}") for i, name in enumerate(names[:-1])] + [
+        (name, f"j{i:04d}") for i, name in enumerate(names[1:])]
+
+
+@pytest.mark.parametrize("order", ["ascending", "shuffled", "inside_out"])
+def test_connected_groups_settle_long_chains_in_few_rounds(spark, monkeypatch, order):
+    people = list(range(2000))
+    if order == "shuffled":
+        random.Random(3).shuffle(people)
+    elif order == "inside_out":
+        people = people[::2] + people[1::2][::-1]
+    rounds = []
+    monkeypatch.setattr(graph, "stored", lambda df, label: rounds.append(label) or stored(df, label))
+    df = spark.createDataFrame(_chain(people), "name string, project string")
+    got = connected_groups(df, "name", "project").collect()
+    assert {(r.group_key, r.group_size) for r in got} == {("p0000", 2000)}
+    assert len(got) == 2000 and len(rounds) <= 24
+
+
+def test_components_ignore_null_ends_self_edges_and_repeats(spark):
+    rows = [(5, 3), (5, 3), (3, 9), (7, 7), (None, 1), (2, None), (20, 21)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = {(r.vertex, r.component) for r in connected_components(df, "a", "b").collect()}
+    assert got == {(3, 3), (5, 3), (9, 3), (20, 20), (21, 20)}
+    assert connected_components(df.limit(0), "a", "b").count() == 0

@@ -1,24 +1,24 @@
-"""Connected components of a two-sided graph with minimum-label hooking and shortcuts.
-
-People (left) and projects (right) become one vertex set: each value is
-prefixed so that every left vertex sorts before every right vertex and left
-vertices keep their code-point order. Every vertex starts labelled with
-itself; each round
-
-1. hooks: a vertex takes the smallest label among itself and its neighbours;
-2. shortcuts: a vertex takes the label of its label (pointer jumping).
-
-Labels only decrease and always name a vertex of the same component, and at
-the fixed point every vertex of a component carries the component's smallest
-vertex, which is its smallest left value. The shortcut roughly doubles how
-far a label travels per round, so a chain of n vertices settles in about
-log n rounds rather than n.
-
-Each round is a few joins and one grouped minimum; the joins on a hot label
-or a high-degree vertex are equi-joins that adaptive execution can split.
-Labels are checkpointed to the shared checkpoint folder every round, so the
-plan stays short and an executor loss never replays earlier rounds; the only
-value returned to the driver per round is a count of changed labels.
+"""Connected components by alternating star contractions.
+
+Edges are kept as pairs (larger vertex, smaller vertex). Each round
+
+1. large star: every vertex hands the smallest vertex it knows (itself and
+   its neighbours) to its larger neighbours;
+2. small star: every vertex and its smaller neighbours point to the smallest
+   of them.
+
+Both steps keep connectivity and never add edges, and the paths between
+vertices shrink by a constant factor or more per round whatever order the
+vertices come in, so a shuffled chain of thousands settles in about a dozen
+rounds. At the fixed point every vertex of a component points to the
+component's smallest vertex.
+
+A round is two equi-joins and grouped minima: minima combine before the
+shuffle and the joins on a vertex with very many edges can be split by
+adaptive execution. The edges of every round are written to the shared
+folder and read back, which keeps plans short, gives the optimizer true sizes
+and lets the job go on when executors are lost. Only a count and a checksum
+of the edges return to the driver.
 """
 
 from __future__ import annotations
@@ -26,39 +26,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worklens.sources.tables import stored
+
 _LEFT, _RIGHT = "0", "1"
 
 
-def _hook(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    neighbour_min = (edges.join(labels.withColumnRenamed("v", "src"), "src")
-                     .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("nl")))
-    return labels.join(neighbour_min, "v", "left").select(
-        "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-
-
-def _shortcut(labels: DataFrame) -> DataFrame:
-    parent = labels.select(F.col("v").alias("p"), F.col("label").alias("pl"))
-    return labels.join(parent, labels["label"] == parent["p"], "inner").select("v", F.col("pl").alias("label"))
-
-
-def connected_groups(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
-    """One row per left value: ``group_key`` (smallest left value of its component,
-    by code point) and ``group_size`` (left values in the component)."""
-    links = edges.select(F.concat(F.lit(_LEFT), F.col(left)).alias("a"),
-                         F.concat(F.lit(_RIGHT), F.col(right)).alias("b")) \
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
-    directed = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = directed.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        new_labels = _shortcut(_hook(directed, labels)).checkpoint()
-        changed = new_labels.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    people = labels.where(F.col("v").startswith(_LEFT)).select(
-        F.substring("v", 2, 1 << 30).alias(left), F.substring("label", 2, 1 << 30).alias("group_key"))
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = both.groupBy("u").agg(F.min("v").alias("low"))
+    return (both.join(lowest, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
+    others = edges.join(lowest, "u").where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return others.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct()
+
+
+def _signature(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
+    return tuple(row)
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """The smallest vertex reachable from each vertex that has an edge.
+
+    ``left`` and ``right`` hold the two ends of an edge, of one orderable type.
+    Returns ``vertex`` and ``component``, one row per vertex. Edges with a null
+    end and edges from a vertex to itself say nothing and are ignored; repeated
+    edges count once; no edges give no rows.
+    """
+    ends = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"),
+                        (F.col(left) != F.col(right)).alias("proper"))
+    current = stored(ends.where("proper").select("u", "v").distinct(), "edges")
+    before, now = None, _signature(current)
+    while now != before:
+        current = stored(_small_star(_large_star(current)), "edges")
+        before, now = now, _signature(current)
+    roots = current.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
+    return current.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(roots)
+
+
+def connected_groups(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """One row per left value of a two-sided graph (people and projects, say):
+    ``group_key`` (smallest left value of its component, by code point) and
+    ``group_size`` (left values in the component).
+
+    Both sides become one vertex set: a prefix sorts every left vertex before
+    every right vertex, so a component's smallest vertex is a left value.
+    """
+    ends = edges.select(F.concat(F.lit(_LEFT), F.col(left)).alias("a"), F.concat(F.lit(_RIGHT), F.col(right)).alias("b"))
+    people = connected_components(ends, "a", "b").where(F.col("vertex").startswith(_LEFT)).select(
+        F.substring("vertex", 2, 1 << 30).alias(left), F.substring("component", 2, 1 << 30).alias("group_key"))
     sizes = people.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
     return people.join(sizes, "group_key").select(left, "group_key", "group_size")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.operators.fences import fence
+from worklens.session import fresh_location
 
 
 def spread_coarse(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -47,6 +48,15 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder of the session's shared storage and read
+    back. Later steps start from files that outlive executors, with a short plan
+    and measured sizes."""
+    path = fresh_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table by (optionally schema-qualified) name."""
     return spark.table(name)
