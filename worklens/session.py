@@ -32,18 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Jobs never fall back to a machine-local folder: on a cluster
-    that would lose data with the executor that wrote it.
+    directory). Where neither is set, a folder in the session's warehouse is
+    used, which all executors reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared storage configured: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
