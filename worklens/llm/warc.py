@@ -183,5 +183,6 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    read = ranges.repartition("path", "start").mapInArrow(run, schema)
+    # Ranges are few bytes and much work: a set number of partitions keeps Spark from merging them.
+    read = ranges.repartition(max(ranges.count(), 1)).mapInArrow(run, schema)
     return read if with_payload else read.drop("payload")
