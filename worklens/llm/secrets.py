@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.llm.rows import content_key
+from worklens.sources.tables import stored
 
 SCOPE = 400
 
@@ -79,7 +80,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     hits = keyed.select("doc", F.explode(found).alias("hit")).select("doc", "hit.*").distinct()
     upto = Window.partitionBy("doc", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.col("size")).over(upto)
-    spans = hits.withColumn("end", end).where("counts").select("doc", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
+    spans = stored(hits.withColumn("end", end).where("counts").select(
+        "doc", "kind", (F.col("end") - F.col("size")).alias("start"), "end"), "secret-spans")
 
     def of(*kinds: str) -> DataFrame:
         return spans.where(F.col("kind").isin([KINDS.index(k) for k in kinds]))
