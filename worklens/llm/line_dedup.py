@@ -64,12 +64,11 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
 
 def _repeated_lines(windows: DataFrame) -> DataFrame:
     """Per document, the sorted and disjoint line ranges that repeat an earlier passage."""
-    place = F.struct("order", "doc", "first")
-    shared = windows.groupBy("print").agg(F.min(place).alias("low"), F.max(place).alias("high")).where(
-        F.col("low") != F.col("high")).select("print")
+    place, mark = F.struct("order", "doc", "first"), F.xxhash64("doc", "first")
+    several = F.min(mark) != F.max(mark)
+    shared = windows.groupBy("print").agg(several.alias("several")).where("several").select("print")
     candidates = windows.join(shared, "print", "left_semi")
-    originals = candidates.groupBy("a", "b").agg(F.min(place).alias("low"), F.max(place).alias("high")).where(
-        F.col("low") != F.col("high")).select("a", "b", "low")
+    originals = candidates.groupBy("a", "b").agg(F.min(place).alias("low"), several.alias("several")).where("several")
     later = candidates.join(originals, ["a", "b"]).where(place > F.col("low")).select("doc", "first", "last").distinct()
     earlier = Window.partitionBy("doc").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     starts = later.withColumn("opens", F.coalesce((F.col("first") > F.max("last").over(earlier)).cast("int"), F.lit(1)))
