@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from worklens.llm.rows import content_key
 from worklens.session import fresh_location
+from worklens.sources.sheets import arrow_uri
 
 LEAST_SHARED_BYTES = 100
 SPLIT_BYTES = 16 << 20
@@ -171,7 +172,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                store, inner = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", name))
+                store, inner = fs.FileSystem.from_uri(arrow_uri(name))
                 with store.open_input_file(inner) as file:
                     rows, held = [], 0
                     for record in records_starting_in(file, start, start + split_bytes):
