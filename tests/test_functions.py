@@ -34,9 +34,10 @@ STARTS_WITH_LETTER = regex.compile(r"[\p{Lu}\p{Ll}\p{Lt}]")
 
 
 def reference_title(s: str) -> str:
-    """The title rule written out in Python: each letter run gets an upper-case
-    first letter and a lower-case rest; other runs stay."""
-    return "".join(r[0].upper() + r[1:].lower() if STARTS_WITH_LETTER.match(r) else r
+    """The title rule written out in Python: each letter run gets a capital first
+    letter and a lower-case rest; other runs stay. A letter whose capital is two
+    letters capitalizes the first only, and a dotted I becomes a plain i."""
+    return "".join((r[0].title() + r[1:].lower()).replace("\u0307", "") if STARTS_WITH_LETTER.match(r) else r
                    for r in LETTER_RUNS.findall(s))
 
 

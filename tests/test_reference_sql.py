@@ -29,11 +29,8 @@ JOBS = {
     "dim_task": warehouse.dim_task,
     "dim_project": warehouse.dim_project,
     "dim_team_member": warehouse.dim_team_member,
-    "fact_project_activity": warehouse.fact_project_activity,
-    "fact_hours_by_month": warehouse.fact_hours_by_month,
     "member_project_groups": planning.member_project_groups,
     "warehouse_quality_checks": warehouse.warehouse_quality_checks,
-    "build_warehouse": warehouse.build_warehouse,
     "allocation_expression_checks": warehouse.allocation_expression_checks,
     "unmatched_time_entries": warehouse.unmatched_time_entries,
     "entries_outside_project_window": warehouse.entries_outside_project_window,

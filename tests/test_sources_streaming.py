@@ -194,10 +194,10 @@ def test_watermarked_windows_drop_late_lines(spark, scratch):
 def test_replayed_batch_replaces_its_own_rows(spark, scratch):
     from worklens.streaming.ingest import SHEETS, _writer
 
-    columns, clean, out_cols = SHEETS["time_entries"]
-    batch = spark.createDataFrame([("f.csv", *ALLOC_ROWS[0])], "export_file string, " +
-                                  ", ".join(f"{c} string" for c in columns))
-    write = _writer(clean, out_cols, f"{scratch}/landing")
+    write_csv(f"{scratch}/in", "a.csv", ENTRY_HEADER, [["acme", "site", "ann", "ux", "2023-07-04", "2", "n", "Yes"]], time.time())
+    spark.createDataFrame([('{"id":"x"}',)], "value string").coalesce(1).write.text(f"{scratch}/checkpoint/metadata")
+    batch = spark.read.format("binaryFile").load(f"{scratch}/in").select("path")
+    write = _writer(spark, f"{scratch}/in", *SHEETS["time_entries"], f"{scratch}/landing", f"{scratch}/checkpoint")
     write(batch, 7)
     write(batch, 7)
     assert spark.read.parquet(f"{scratch}/landing").count() == 1

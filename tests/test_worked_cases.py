@@ -125,7 +125,7 @@ def test_calendar(spark):
 
 def test_fact_fans_out_and_merges(spark, entries, allocations):
     fact = warehouse.fact_project_activity(warehouse.stage_time_entries(entries), warehouse.stage_allocations(allocations),
-                                           warehouse.dim_date(spark), 64)
+                                           warehouse.dim_date(spark))
     assert fact.count() == 7
     assert fact.select("activity_id").distinct().count() == 6
     assert fact.agg(F.sum("hours")).first()[0] == 253

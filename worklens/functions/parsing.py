@@ -15,12 +15,12 @@ from worklens.functions.text import _col, strip
 # A plain decimal: optional sign, digits with an optional point (or a leading
 # point), optional exponent. ASCII digits only, so "1d", "2,5", "NaN" and "inf"
 # are not numbers.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Accepted date forms: yyyy-M-d with an optional " H:mm" or " H:mm:ss" time
 # (ignored), and M/d/yyyy.
-_ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})( \d{1,2}:\d{2}(:\d{2})?)?$"
-_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})( \d{1,2}:\d{2}(:\d{2})?)?\z"
+_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
 def is_number(c: Column | str) -> Column:

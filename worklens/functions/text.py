@@ -22,6 +22,10 @@ _LETTER = r"\p{Lu}\p{Ll}\p{Lt}"
 _RUNS_PATTERN = rf"[{_LETTER}]+|[^{_LETTER}]+"
 _STARTS_WITH_LETTER = rf"^[{_LETTER}]"
 
+# Lower-casing a dotted capital I leaves this combining mark behind the i. It is no
+# letter, so it would start a new run when the text is cleaned again.
+_DOT_ABOVE = "\u0307"
+
 # Cell texts a sheet export uses for an empty cell; they read as NULL.
 MISSING_TOKENS = ("", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "nan", "NaN", "None", "#N/A")
 
@@ -68,7 +72,7 @@ def _title_sql(name: str) -> str:
     x = _quoted(name)
     runs = f"regexp_extract_all({x}, r'{_RUNS_PATTERN}', 0)"
     cased = (f"transform({runs}, run -> CASE WHEN run RLIKE r'{_STARTS_WITH_LETTER}' "
-             f"THEN concat(upper(substring(run, 1, 1)), lower(substring(run, 2))) ELSE run END)")
+             f"THEN replace(initcap(run), '{_DOT_ABOVE}', '') ELSE run END)")
     ascii_title = f"regexp_replace(initcap(regexp_replace({x}, '([^A-Za-z])', '$1 ')), '([^A-Za-z]) ', '$1')"
     return f"CASE WHEN length({x}) = octet_length({x}) THEN {ascii_title} ELSE array_join({cased}, '') END"
 
@@ -94,7 +98,7 @@ def _unicode_title(col: Column) -> Column:
         runs,
         lambda run: F.when(
             run.rlike(_STARTS_WITH_LETTER),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
+            F.replace(F.initcap(run), F.lit(_DOT_ABOVE), F.lit("")),
         ).otherwise(run),
     )
     return F.when(col.isNotNull(), F.array_join(cased, ""))

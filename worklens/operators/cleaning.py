@@ -89,7 +89,7 @@ def _distinct_per_file(df: DataFrame, file_col: str | None, sheet_cols: list[str
 
 
 def clean_allocations(raw: DataFrame, file_col: str | None = "export_file", carry: Iterable[str] = ("landed_at",),
-                      tokens=MISSING_TOKENS) -> DataFrame:
+                      tokens=MISSING_TOKENS, distinct: bool = True) -> DataFrame:
     """Clean allocation sheet rows, each file on its own.
 
     In order: normalize headers; missing-value tokens become NULL; parse both
@@ -100,6 +100,7 @@ def clean_allocations(raw: DataFrame, file_col: str | None = "export_file", carr
 
     ``raw`` holds the sheet's text columns plus ``file_col`` (the export file)
     and ``carry`` columns that are constant per file (such as its landing time).
+    ``distinct=False`` keeps duplicates, for callers that remove them over all files.
     """
     carry = [c for c in carry if c in raw.columns]
     keep = carry + ([file_col] if file_col else [])
@@ -111,12 +112,13 @@ def clean_allocations(raw: DataFrame, file_col: str | None = "export_file", carr
     # where it would evaluate both date parses a second time.
     df = valid_range(fence(df), "start_date", "end_date")
     df = df.withColumn("estimated_hours", to_int("estimated_hours", 0))
-    df = _distinct_per_file(df, file_col, sheet_cols, carry)
+    if distinct:
+        df = _distinct_per_file(df, file_col, sheet_cols, carry)
     return clean_text_columns(df, ALLOCATION_TEXT)
 
 
 def clean_time_entries(raw: DataFrame, file_col: str | None = "export_file", carry: Iterable[str] = ("landed_at",),
-                       tokens=MISSING_TOKENS) -> DataFrame:
+                       tokens=MISSING_TOKENS, distinct: bool = True) -> DataFrame:
     """Clean time-entry sheet rows, each file on its own.
 
     In order: normalize headers; missing-value tokens become NULL; strip and
@@ -125,7 +127,8 @@ def clean_time_entries(raw: DataFrame, file_col: str | None = "export_file", car
     negatives stay) and the billable flag (yes/no, anything else NULL); drop
     rows missing any required field; default a NULL note; and last, drop exact
     duplicates within the file. Note and billable are optional: when a sheet
-    lacks them their steps are skipped and no column is added.
+    lacks them their steps are skipped and no column is added. ``distinct=False``
+    keeps duplicates, for callers that remove them over all files.
     """
     carry = [c for c in carry if c in raw.columns]
     keep = carry + ([file_col] if file_col else [])
@@ -141,4 +144,4 @@ def clean_time_entries(raw: DataFrame, file_col: str | None = "export_file", car
     df = drop_incomplete(fence(df), TIME_ENTRY_REQUIRED)
     df = clean_text_columns(df, TIME_ENTRY_TEXT)
     df = fill_defaults(df, {"note": DEFAULT_NOTE})
-    return _distinct_per_file(df, file_col, sheet_cols, carry)
+    return _distinct_per_file(df, file_col, sheet_cols, carry) if distinct else df

@@ -1,7 +1,8 @@
 """Log message templates: mask the variable parts of a message.
 
 Masks are applied in order, most specific first, so that an address is
-masked as a whole before its numbers would be. The result groups messages that
+masked as a whole before its numbers would be. Quantifiers are possessive and masks
+begin at the start of a token, so time and stack stay bounded on very long lines. The result groups messages that
 differ only in ids, numbers, sizes, paths or quoted values.
 """
 
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 # hexadecimal literals, plain numbers, and last any other token holding a digit
 # (block ids, host names, generated names).
 TEMPLATE_MASKS = [
-    (r"'[^']*'|\"[^\"]*\"", "<STR>"),
+    (r"'[^']*+'|\"[^\"]*+\"", "<STR>"),
     (r"\b[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\b", "<UUID>"),
     (r"\b(?:\d{1,3}\.){3}\d{1,3}(?::\d+)?\b", "<IP>"),
-    (r"\b(?:[A-Za-z][\w-]*\.)+[A-Za-z]{2,}:\d+\b", "<HOST>"),
-    (r"(?:[a-z][a-z0-9+.-]*://)?(?:/[^\s/]+){2,}/?", "<PATH>"),
-    (r"\b0x[0-9a-fA-F]+\b", "<HEX>"),
-    (r"[-+]?\b\d+(?:\.\d+)?(?:[eE][-+]?\d+)?\b", "<NUM>"),
-    (r"[\w.-]*\d[\w.-]*", "<ID>"),
+    (r"(?<![\w.-])[A-Za-z][\w-]*+(?:\.[A-Za-z][\w-]*+)++:\d++\b", "<HOST>"),
+    (r"(?:(?<![a-z0-9+.-])[a-z][a-z0-9+.-]*+://)?(?:/[^\s/]++){2,}+/?", "<PATH>"),
+    (r"\b0x[0-9a-fA-F]++\b", "<HEX>"),
+    (r"[-+]?\b\d++(?:\.\d++)?(?:[eE][-+]?\d++)?\b", "<NUM>"),
+    (r"(?<![\w.-])(?=[A-Za-z_.-]*+\d)[\w.-]++", "<ID>"),
 ]
 
 

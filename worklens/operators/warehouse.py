@@ -29,9 +29,6 @@ from worklens.operators.cleaning import ALLOCATION_COLUMNS, TIME_ENTRY_COLUMNS
 CALENDAR_START = "2023-07-03"
 CALENDAR_END = "2023-09-04"
 
-# Calendars longer than this many days are not broadcast to every task.
-MAX_BROADCAST_CALENDAR_DAYS = 200_000
-
 FACT_COLUMNS = ["activity_id", "team_member_id", "project_id", "role_id", "client_id", "task_id", "date_id",
                 "hours", "billable", "note"]
 DIM_DATE_COLUMNS = ["date_id", "date", "year", "month", "month_name", "day", "weekday_iso", "weekday_name",
@@ -131,11 +128,6 @@ def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> Dat
     )
 
 
-def calendar_days(start=CALENDAR_START, end=CALENDAR_END) -> int:
-    """Number of days in the calendar from ``start`` to ``end``, both included."""
-    return (_as_date(end) - _as_date(start)).days + 1
-
-
 def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str, keys: list[str]) -> DataFrame:
     """Left join that swaps a natural value for the dimension's ``keys``.
 
@@ -145,8 +137,7 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str, keys: l
     return df.join(right, df[left_key] == right["__lookup_key"], "left").drop("__lookup_key")
 
 
-def fact_project_activity(entries: DataFrame, allocations: DataFrame, calendar: DataFrame,
-                          calendar_size: int | None = None) -> DataFrame:
+def fact_project_activity(entries: DataFrame, allocations: DataFrame, calendar: DataFrame) -> DataFrame:
     """Staged time entries looked up against every dimension.
 
     Each entry gives one row per team-member row of its name (so a person with
@@ -156,8 +147,6 @@ def fact_project_activity(entries: DataFrame, allocations: DataFrame, calendar:
     so entries differing only in unmatched values merge.
     """
     date_keys = calendar.select("date", "date_id")
-    if calendar_size is not None and calendar_size <= MAX_BROADCAST_CALENDAR_DAYS:
-        date_keys = F.broadcast(date_keys)
     clients = dim_client(allocations)
     # project_id is a hash of the name alone, so one row per name gives the same
     # ids as every (project, client) row without the fan-out the final distinct
@@ -165,18 +154,15 @@ def fact_project_activity(entries: DataFrame, allocations: DataFrame, calendar:
     projects = dimension(allocations, "project", "project_id", "project_name")
     tasks = dim_task(allocations)
     members = dim_team_member(allocations)
-    roles = dim_role(allocations)
 
     joined = lookup(entries, date_keys, "date", "date", ["date_id"])
     joined = lookup(joined, clients, "client", "client_name", ["client_id"])
     joined = lookup(joined, projects, "project", "project_name", ["project_id"])
     joined = lookup(joined, tasks, "task", "task_name", ["task_id"])
     joined = joined.join(
-        members.select(F.col("team_member_name").alias("__member"), "team_member_id",
-                       F.col("role_id").alias("__member_role")),
+        members.select(F.col("team_member_name").alias("__member"), "team_member_id", "role_id"),
         F.col("name") == F.col("__member"), "left",
     )
-    joined = lookup(joined, roles, "__member_role", "role_id", ["role_id"])
     return joined.select(
         composite_key("date_id", "client_id", "project_id", "task_id", "role_id", "team_member_id").alias("activity_id"),
         "team_member_id", "project_id", "role_id", "client_id", "task_id", "date_id", "hours",

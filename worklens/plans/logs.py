@@ -14,7 +14,7 @@ from worklens.operators import logs as ops
 from worklens.operators.ordered import running_count
 from worklens.operators.templates import message_template
 from worklens.session import fresh_location, fresh_table_name
-from worklens.sources.tables import materialize, read_raw, spread_coarse
+from worklens.sources.tables import materialize, read_raw, spread_coarse, stored
 
 
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -86,15 +86,15 @@ def log_malformed_lines(spark: SparkSession, root: str, location: str | None = N
 def log_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Non-empty lines equal, byte for byte, to the line numbered one lower in the same file.
 
-    An equi-join on (path, line_no) against the lines shifted by one; no
-    per-file ordering or grouping is needed, so a huge file spreads over tasks.
+    Neighbours are found on 128-bit hashes of the lines, joined on path, number
+    and hash; texts are only read for the lines found. No per-file ordering or
+    grouping is needed, so a huge file spreads over tasks.
     """
-    lines = log_lines(spark, root).select("path", "line_no", "value")
-    previous = lines.select(F.col("path").alias("__path"), (F.col("line_no") + 1).alias("__next"),
-                            F.col("value").alias("__previous"))
-    joined = lines.where(F.length("value") > 0).join(
-        previous, (F.col("path") == F.col("__path")) & (F.col("line_no") == F.col("__next")), "inner")
-    return joined.where(F.col("value").eqNullSafe(F.col("__previous"))).select("path", "line_no", "value")
+    lines = log_lines(spark, root).where(F.length("value") > 0).select("path", "line_no", "value")
+    marks = stored(lines.select("path", "line_no", F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b")), "line-marks")
+    previous = marks.withColumn("line_no", F.col("line_no") + 1)
+    repeats = marks.join(previous, ["path", "line_no", "a", "b"], "left_semi").select("path", "line_no")
+    return lines.join(repeats, ["path", "line_no"], "left_semi")
 
 
 def log_error_traces(spark: SparkSession, root: str) -> DataFrame:
@@ -105,17 +105,19 @@ def log_error_traces(spark: SparkSession, root: str) -> DataFrame:
     segment number is the running count of non-trace lines up to it (in
     line-number order within the file), and the trace lines that follow share
     that number. A scalable running count (see ``operators.ordered``) replaces
-    a per-file window, and one aggregation per segment counts the traces.
+    a per-file window, and one aggregation per segment counts the traces. Lines are
+    parsed once, and only trace lines keep their text.
     """
-    lines = ops.with_log_fields(log_lines(spark, root)).select(
-        "path", "line_no", "value", "level", "component", "__matched")
-    lines = lines.withColumn("__boundary", F.col("__matched") | (F.length("value") == 0))
+    boundary = F.col("__matched") | (F.length("value") == 0)
+    lines = stored(ops.with_log_fields(log_lines(spark, root)).select(
+        "path", "line_no", F.when(~boundary, F.col("value")).alias("value"), "component", boundary.alias("__boundary"),
+        (F.col("__matched") & (F.col("level") == "ERROR")).alias("__error")), "parsed-lines")
     numbered = running_count(lines, "path", "line_no", F.col("__boundary"), "__segment")
     traces = numbered.where(~F.col("__boundary")).groupBy("path", "__segment").agg(
         F.count(F.lit(1)).alias("trace_lines"),
         F.min_by("value", "line_no").alias("first_trace"),
     )
-    errors = numbered.where(F.col("__matched") & (F.col("level") == "ERROR"))
+    errors = numbered.where("__error")
     return errors.join(traces, ["path", "__segment"], "left").select(
         "path", "line_no", "component",
         F.coalesce(F.col("trace_lines"), F.lit(0)).cast("long").alias("trace_lines"),
@@ -177,11 +179,10 @@ def approx_heavy_log_components(spark: SparkSession, root: str, share: float = 0
     """Components producing at least ``share`` of all parsed lines.
 
     Counts per component are partial aggregates merged after the shuffle, so
-    they are exact; the total is a scalar subquery over the same parse.
+    they are exact; the total is their sum, so lines are parsed once.
     """
-    parsed = parsed_lines(spark, root)
-    total = parsed.select(F.count(F.lit(1))).scalar()
-    counts = parsed.groupBy("component").agg(F.count(F.lit(1)).cast("double").alias("est_count"))
+    counts = stored(parsed_lines(spark, root).groupBy("component").agg(F.count(F.lit(1)).cast("double").alias("est_count")), "component-counts")
+    total = counts.agg(F.sum("est_count")).first()[0]
     return counts.withColumn("est_share", F.col("est_count") / total).where(F.col("est_share") >= share)
 
 
@@ -193,3 +194,24 @@ def log_template_mining(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("log_count"),
         F.min_by("content", F.struct("path", "line_no")).alias("example"),
     )
+
+
+def log_level_anomalies(spark: SparkSession, root: str, factor: int = 3, min_errors: int = 3) -> DataFrame:
+    """Clock hours in which a component's share of error lines is over ``factor`` times its share in all other hours.
+
+    Hours with fewer than ``min_errors`` errors don't count, nor do components with
+    lines in one hour only. Shares are compared as whole numbers, without rounding.
+    """
+    parsed = parsed_lines(spark, root).where(F.col("ts").isNotNull())
+    hours = parsed.groupBy("component", F.date_trunc("hour", "ts").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("level") == "ERROR").alias("error_lines"))
+    component = Window.partitionBy("component")
+    other_lines = F.sum("lines").over(component) - F.col("lines")
+    other_errors = F.sum("error_lines").over(component) - F.col("error_lines")
+    compared = hours.select("*", other_lines.alias("other_lines"), other_errors.alias("other_errors")).where("other_lines > 0")
+    wide = "decimal(38,0)"
+    above = (F.col("error_lines").cast("decimal(19,0)") * F.col("other_lines").cast("decimal(18,0)")).cast(wide) > (
+        F.col("other_errors").cast("decimal(19,0)") * F.col("lines").cast("decimal(18,0)")).cast(wide) * factor
+    return compared.where((F.col("error_lines") >= min_errors) & above).select(
+        "component", "window_start", "lines", "error_lines", (F.col("error_lines") / F.col("lines")).alias("error_share"),
+        (F.col("other_errors") / F.col("other_lines")).alias("usual_share"))

@@ -30,7 +30,6 @@ SAME_AS = {
     "ingest_allocations_incremental": "load_allocations",
     "ingest_time_entries_incremental": "load_time_entries",
     "log_counts_streaming": "log_component_hour_counts",
-    "daily_sheet_refresh": "build_warehouse",
 }
 
 

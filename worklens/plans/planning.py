@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklens.operators.graph import connected_groups
 from worklens.operators.intervals import overlap_stats
-from worklens.plans.sheets import staged_allocations
+from worklens.plans.sheets import raw_time_entries, staged_allocations, staged_time_entries
 
 
 def _multi_valued(df: DataFrame, key: str, value: str, count_name: str, list_name: str) -> DataFrame:
@@ -39,3 +41,33 @@ def allocation_overlaps(spark: SparkSession, root: str) -> DataFrame:
 def member_project_groups(spark: SparkSession, root: str) -> DataFrame:
     """People grouped into components connected through shared planned projects."""
     return connected_groups(staged_allocations(spark, root), "name", "project")
+
+
+def stale_allocations(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Staged allocations that ended before ``as_of`` without the person logging any time on the project.
+
+    ``as_of`` is the day of the latest time-entry export unless given. An
+    allocation without a name or project can't have entries and is returned too.
+    """
+    day = as_of or raw_time_entries(spark, root).agg(F.to_date(F.max("landed_at"))).first()[0]
+    ended = staged_allocations(spark, root).where(F.col("end_date") < F.lit(day))
+    worked = staged_time_entries(spark, root).select("name", "project")
+    return ended.join(worked, ["name", "project"], "left_anti").select(
+        "client", "project", "role", "name", "task", "start_date", "end_date", "estimated_hours",
+        F.datediff(F.lit(day), "end_date").alias("days_since_end"))
+
+
+def project_overruns(spark: SparkSession, root: str) -> DataFrame:
+    """For each project, the first day on which all hours logged so far exceed all hours planned.
+
+    Hours are summed per day before the running total, so its window holds one row
+    per project and day.
+    """
+    pair = ["client", "project"]
+    planned = staged_allocations(spark, root).groupBy(*pair).agg(F.sum("estimated_hours").alias("planned_hours"))
+    days = staged_time_entries(spark, root).groupBy(*pair, "date").agg(F.sum("hours").alias("hours"))
+    so_far = F.sum("hours").over(Window.partitionBy(*pair).orderBy("date"))
+    over = days.withColumn("tracked_hours", so_far).join(planned, pair).where(
+        F.col("tracked_hours") - F.col("planned_hours") >= 1e-6)
+    return over.groupBy(*pair, "planned_hours").agg(
+        F.min("date").alias("overrun_date"), F.min_by("tracked_hours", "date").alias("tracked_hours"))

@@ -32,7 +32,7 @@ def raw_time_entries(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "time_entry_rows")
 
 
-def cleaned_allocations(spark: SparkSession, root: str) -> DataFrame:
+def cleaned_allocations(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     """Cleaned allocation rows of every export file, still tagged with the file.
 
     The fence at the end keeps filters that later steps infer (such as a
@@ -41,14 +41,14 @@ def cleaned_allocations(spark: SparkSession, root: str) -> DataFrame:
     per-file deduplication once and reuses it.
     """
     raw = spread_coarse(raw_allocations(spark, root), ROW_KEY).drop(*SHEET_META)
-    return fence(cleaning.clean_allocations(raw))
+    return fence(cleaning.clean_allocations(raw, distinct=distinct))
 
 
-def cleaned_time_entries(spark: SparkSession, root: str) -> DataFrame:
+def cleaned_time_entries(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     """Cleaned time-entry rows of every export file, still tagged with the file (fenced
     like the allocations)."""
     raw = spread_coarse(raw_time_entries(spark, root), ROW_KEY).drop(*SHEET_META)
-    return fence(cleaning.clean_time_entries(raw))
+    return fence(cleaning.clean_time_entries(raw, distinct=distinct))
 
 
 def allocation_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -62,13 +62,14 @@ def time_entry_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_allocations(spark: SparkSession, root: str) -> DataFrame:
-    """Staged allocations as a lazy DataFrame (nothing stored)."""
-    return warehouse.stage_allocations(allocation_landing(spark, root))
+    """Staged allocations as a lazy DataFrame (nothing stored). Staging removes
+    duplicates over all files, so they are not removed per file first."""
+    return warehouse.stage_allocations(cleaned_allocations(spark, root, distinct=False))
 
 
 def staged_time_entries(spark: SparkSession, root: str) -> DataFrame:
     """Staged time entries as a lazy DataFrame (nothing stored)."""
-    return warehouse.stage_time_entries(time_entry_landing(spark, root))
+    return warehouse.stage_time_entries(cleaned_time_entries(spark, root, distinct=False))
 
 
 def load_allocations(spark: SparkSession, root: str, landing_path: str | None = None) -> DataFrame:

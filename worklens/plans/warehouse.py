@@ -49,7 +49,7 @@ def fact_frame(spark: SparkSession, root: str, start=warehouse.CALENDAR_START,
     """The activity fact as a lazy DataFrame over the given calendar bounds."""
     calendar = warehouse.dim_date(spark, start, end)
     return warehouse.fact_project_activity(staged_time_entries(spark, root), staged_allocations(spark, root),
-                                           calendar, warehouse.calendar_days(start, end))
+                                           calendar)
 
 
 def fact_project_activity(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def fact_hours_by_month(spark: SparkSession, root: str) -> DataFrame:
     calendar = warehouse.dim_date(spark)
     fact = fact_frame(spark, root).where(F.col("date_id").isNotNull())
     return (
-        fact.join(F.broadcast(calendar.select("date_id", "year", "month", "is_weekend")), "date_id")
+        fact.join(calendar.select("date_id", "year", "month", "is_weekend"), "date_id")
         .groupBy("year", "month", "is_weekend")
         .agg(
             F.sum("hours").alias("hours"),
@@ -165,8 +165,7 @@ def build_warehouse(spark: SparkSession, root: str, location: str | None = None,
         ("dim_project", allocations_ok, lambda: warehouse.dim_project(staged_allocs)),
         ("dim_team_member", allocations_ok, lambda: warehouse.dim_team_member(staged_allocs)),
         ("fact_project_activity", allocations_ok and entries_ok,
-         lambda: warehouse.fact_project_activity(staged_entries, staged_allocs, calendar,
-                                                 warehouse.calendar_days(start, end))),
+         lambda: warehouse.fact_project_activity(staged_entries, staged_allocs, calendar)),
     ]
 
     def store(name: str, make) -> int:

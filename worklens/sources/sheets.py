@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from worklens.functions.text import MISSING_TOKENS, null_if_missing, strip
 from worklens.operators.cleaning import normalize_header
+from worklens.sources.tables import stored
 
 CSV_OPTIONS = {
     "escape": '"',
@@ -34,31 +36,25 @@ def _reader(spark: SparkSession, glob: str, multi_line: bool):
 
 
 def relative_path(file_path: Column, root: str) -> Column:
-    """The part of a scanned file's path below ``root``."""
+    """The part of a scanned file's path below ``root``, with percent-encoded characters decoded."""
+    file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).rstrip("/")
     bare = re.sub(r"^/+", "/", bare)
     return F.regexp_extract(file_path, "^.*?" + re.escape(bare) + "/(.*)$", 1)
 
 
-# Bytes read from the start of each file to find its header record.
-HEADER_BYTES = 1 << 16
-
-
-def _arrow_uri(path: str) -> str:
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    for scheme in ("s3a://", "s3n://"):
-        if path.startswith(scheme):
-            return "s3://" + path[len(scheme):]
-    return path
+def arrow_uri(path: str) -> str:
+    """A path as Spark lists it, as a URI that Arrow's file systems take."""
+    scheme, rest = re.fullmatch(r"(?:([a-zA-Z][a-zA-Z0-9+.-]*):(?://)?)?(.*)", path, re.DOTALL).groups()
+    scheme = {None: "file", "s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return f"{scheme}://" + quote(rest, safe="/:@")
 
 
 def _arrow_can_open(root: str) -> bool:
     try:
         import pyarrow.fs as pafs
 
-        uri = root if "://" in root else "file://" + os.path.abspath(root)
-        pafs.FileSystem.from_uri(_arrow_uri(uri))
+        pafs.FileSystem.from_uri(arrow_uri(root if ":" in root else os.path.abspath(root)))
         return True
     except Exception:
         return False
@@ -74,10 +70,10 @@ def _first_records(batches):
     for pdf in batches:
         headers = []
         for path in pdf["path"]:
-            fs, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
+            fs, inner = pafs.FileSystem.from_uri(arrow_uri(path))
             with fs.open_input_stream(inner) as stream:
-                text = stream.read(HEADER_BYTES).decode("utf-8-sig", errors="replace")
-            record = next(csv.reader(io.StringIO(text, newline="")), [])
+                text = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
+                record = next(csv.reader(text), [])
             headers.append([normalize_header(h) for h in record])
         yield pd.DataFrame({"path": pdf["path"], "header": headers})
 
@@ -103,7 +99,7 @@ def sheet_headers(spark: SparkSession, root: str, glob: str = "*.csv", multi_lin
     """Each file's header record, normalized: one row per file (path, header array).
 
     The files are listed by Spark (metadata only) and each task reads just the
-    first bytes of its files to parse the header record, so checking headers
+    start of its files up to the end of the header record, so checking headers
     costs one small read per file rather than a second scan of the data. For
     storage that Arrow's file systems cannot open, the header is taken from a
     scan instead.
@@ -144,21 +140,37 @@ def read_sheet(spark: SparkSession, root: str, glob: str = "*.csv", multi_line:
     )
 
 
-def sheet_stream(spark: SparkSession, root: str, columns: list[str], glob: str = "*.csv",
-                 max_files_per_trigger: int = 64, tokens=MISSING_TOKENS,
-                 file_col: str = "export_file") -> DataFrame:
-    """A stream of newly landed sheet files with the given (normalized) columns.
+def read_sheets_by_name(spark: SparkSession, paths: list[str], root: str, columns: list[str], tokens=MISSING_TOKENS,
+                        file_col: str = "export_file") -> DataFrame:
+    """One row per data row of the given CSV files, with the given (normalized) columns.
 
-    Files are taken oldest first by modification time. Each row carries its
-    file's relative path in ``file_col`` so that per-file cleaning still holds
-    when a micro-batch spans several files.
+    Every value comes from the column that its own file's header names, so files
+    may order their columns differently or have others besides. A column that a
+    file lacks is NULL there. ``paths`` are files below ``root``.
     """
-    schema = StructType([StructField(n, StringType(), True) for n in columns])
-    stream = (spark.readStream.options(**CSV_OPTIONS).option("multiLine", "true").option("header", "true")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger)).schema(schema).csv(root))
-    return stream.select(
-        relative_path(F.col("_metadata.file_path"), root).alias(file_col),
-        F.timestamp_seconds(F.unix_seconds(F.col("_metadata.file_modification_time"))).alias("landed_at"),
-        *[null_if_missing(F.col(n), tokens).alias(n) for n in columns],
-    )
+    if _arrow_can_open(root):
+        listed = spark.createDataFrame([(path,) for path in paths], "path string").repartition(max(len(paths), 1))
+        headers = listed.mapInPandas(_first_records, "path string, header array<string>").withColumn(
+            "path", F.replace("path", F.lit("%"), F.lit("%25")))
+    else:
+        headers = _headers_by_scan(spark, paths, "*", True)
+    headers = stored(headers.select(relative_path(F.col("path"), root).alias("path"), "header"), "sheet-headers")
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    schema = StructType([StructField(f"c{i}", StringType(), True) for i in range(width)])
+    rows = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("header", "true").schema(schema).csv(paths)
+    cells = rows.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), F.array(*schema.names).alias("cells"))
+    named = cells.join(headers, "path")
+    return named.select(F.col("path").alias(file_col), *[
+        null_if_missing(F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1), tokens).alias(name) for name in columns])
+
+
+# The file source forgets files older than this against the newest one it has seen, and would never read them if they arrived late.
+MAX_FILE_AGE = "36500d"
+
+
+def landed_files(spark: SparkSession, root: str, glob: str = "*.csv", max_files_per_trigger: int = 64) -> DataFrame:
+    """A stream of the paths of newly landed files, oldest first by modification time. File contents are not read."""
+    files = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .option("maxFilesPerTrigger", str(max_files_per_trigger)).option("maxFileAge", MAX_FILE_AGE)
+             .schema("path string, modificationTime timestamp, length long, content binary").load(root))
+    return files.select("path")

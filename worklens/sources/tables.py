@@ -105,8 +105,9 @@ def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
     """Store ``df`` hash-bucketed and sorted by ``key`` so that joins and
-    aggregations on ``key`` between equally bucketed tables need no shuffle."""
-    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+    aggregations on ``key`` between equally bucketed tables need no shuffle. A
+    bucket is one file, sorted as a whole."""
+    writer = df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)

@@ -1,9 +1,11 @@
 """Incremental sheet ingestion with Structured Streaming.
 
-Newly landed export files are read as a file stream, oldest first. Each
-micro-batch is cleaned exactly as the batch load cleans (per file, so
+Newly landed export files are listed by a file stream, oldest first, and read by
+the column names in their own headers. Each micro-batch is cleaned exactly as the batch load cleans (per file, so
 duplicates collapse only within a file) and written to the landing table
-under its own batch folder, replacing that folder if the batch is replayed.
+under its own batch folder, replacing that folder if the batch is replayed. The
+folder's name holds the checkpoint's id, so a new checkpoint never replaces rows
+that an earlier one landed.
 
 The stream's checkpoint is the durable record of which files were processed:
 a batch's files are committed only after its rows are written, a restart
@@ -15,12 +17,13 @@ new file appends nothing.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from worklens.operators import cleaning
-from worklens.sources.sheets import sheet_stream
+from worklens.sources.sheets import landed_files, read_sheets_by_name
 
 SHEETS = {
     "allocations": (
@@ -36,10 +39,14 @@ SHEETS = {
 }
 
 
-def _writer(clean: Callable[[DataFrame], DataFrame], out_cols: list[str], landing: str):
+def _writer(spark: SparkSession, source: str, columns: list[str], clean: Callable[[DataFrame], DataFrame],
+            out_cols: list[str], landing: str, checkpoint: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean(batch).select(*out_cols)
-        cleaned.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
+        paths = [row.path for row in batch.collect()]  # at most max_files_per_trigger
+        if paths:
+            run = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+            rows = read_sheets_by_name(spark, paths, source, columns)
+            clean(rows).select(*out_cols).write.mode("overwrite").parquet(f"{landing}/batch={run}-{batch_id}")
 
     return write_batch
 
@@ -53,8 +60,8 @@ def ingest_new(spark: SparkSession, source: str, sheet: str, landing: str, check
     (``availableNow``), so it can be scheduled like a batch job.
     """
     columns, clean, out_cols = SHEETS[sheet]
-    stream = sheet_stream(spark, source, columns, glob, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(_writer(clean, out_cols, landing))
+    writer = _writer(spark, source, columns, clean, out_cols, landing, checkpoint)
+    query = (landed_files(spark, source, glob, max_files_per_trigger).writeStream.foreachBatch(writer)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_landing(spark, landing, out_cols)

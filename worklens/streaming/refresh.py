@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worklens.plans.warehouse import build_warehouse
 from worklens.streaming.ingest import ingest_new
@@ -23,3 +24,15 @@ def daily_sheet_refresh(spark: SparkSession, allocation_source: str, entry_sourc
     entries = ingest_new(spark, entry_source, "time_entries", f"{state}/landing/time_entries",
                          f"{state}/checkpoints/time_entries")
     return build_warehouse(spark, None, location=warehouse, entries=entries, allocations=allocations)
+
+
+def load_both_sheets(spark: SparkSession, allocation_source: str, entry_source: str, state: str) -> DataFrame:
+    """Load the allocation and time-entry files not loaded yet; returns both landing tables together.
+
+    ``sheet`` tells which table a row is from; columns its sheet lacks are NULL.
+    ``state`` holds the landing tables and the record of loaded files.
+    """
+    loaded = [ingest_new(spark, source, sheet, f"{state}/landing/{sheet}", f"{state}/checkpoints/{sheet}").withColumn("sheet", F.lit(sheet))
+              for sheet, source in (("allocations", allocation_source), ("time_entries", entry_source))]
+    return loaded[0].unionByName(loaded[1], allowMissingColumns=True).select(
+        "sheet", "client", "project", "role", "name", "task", "start_date", "end_date", "estimated_hours", "date", "hours", "note", "billable")
