@@ -206,10 +206,12 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their group, with all columns.
 
-    Of rows that share that id one stays. A group without any id keeps one row.
+    Of rows that share that id one stays. Rows without an id can't be told apart:
+    one of them stays if some group has no id at all, else none.
     """
     groups = simhash_groups(docs, id_col, text_col, words, max_distance)
-    first = stored(groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("n")), "first-of-group")
-    kept = docs.join(first.select(F.col(id_col).alias("kept_id")), F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
-    return kept if first.where("n > 1").isEmpty() else kept.dropDuplicates([id_col])
+    named = stored(groups.groupBy(F.col(id_col).alias("known_id")).agg(
+        F.count_if(F.col(id_col).eqNullSafe(F.col("component_id"))).alias("n")).where("n <> 1"), "copies")
+    # Copies are fewer than the documents that stay, so their ids are the smaller side to send.
+    kept = docs.join(named.where("n = 0"), F.col(id_col).eqNullSafe(F.col("known_id")), "left_anti")
+    return kept if named.where("n > 1").isEmpty() else kept.dropDuplicates([id_col])
