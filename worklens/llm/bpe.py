@@ -27,8 +27,8 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-WORDS_AT_ONCE = 6_000_000
-DISTINCT_WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 3_000_000
+DISTINCT_WORDS_AT_ONCE = 200_000
 
 
 def _byte_letters() -> list[str]:
@@ -203,8 +203,8 @@ def _with_tokens(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, s
             names = list(map(bpe.names.__getitem__, ids.tolist()))
             spoken = [" ".join(names[a:b]) for a, b in zip(cuts, cuts[1:])]
             del names
-            for at in range(0, len(rows), 500):
-                yield row_of(rows[at:at + 500], numbers[at:at + 500], tokens, spoken)
+            for at in range(0, len(rows), 200):
+                yield row_of(rows[at:at + 200], numbers[at:at + 200], tokens, spoken)
 
     return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)
 

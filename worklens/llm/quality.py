@@ -31,7 +31,7 @@ SAMPLE_CHARS = 50_000
 ACCEPT_FROM = 0.3
 WORD_ROWS, SHAPE_ROWS = 1 << 14, 1 << 11
 DIMENSIONS = 32
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 150_000
 _REPEATED = SHAPE_ROWS - 1
 
 
