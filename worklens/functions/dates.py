@@ -32,6 +32,11 @@ def month_name(c: Column | str) -> Column:
     return F.rpad(F.date_format(_col(c), "MMMM"), NAME_WIDTH, " ")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def iso_date(c: Column | str) -> Column:
     """A date as ``yyyy-MM-dd`` text."""
     return F.date_format(_col(c), "yyyy-MM-dd")

@@ -8,16 +8,14 @@ clients and a person holding several roles.
 Dimensions are small next to the fact's input but grow with the data, so no
 join here forces a broadcast: adaptive execution broadcasts a side only when its
 measured size is under the broadcast threshold and otherwise keeps the
-sort-merge plan (splitting skewed keys). The calendar is the exception: its
-size is fixed by the bounds the caller passes and is checked before it is
-broadcast.
+sort-merge plan (splitting skewed keys).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.dates import is_weekend, iso_date, iso_weekday, month_name, weekday_name
@@ -84,6 +82,37 @@ def dim_project(allocations: DataFrame) -> DataFrame:
     )
 
 
+def dim_project_history(allocations: DataFrame, landed: str = "landed_at") -> DataFrame:
+    """The versions of each project's planned span, as ever more exports landed.
+
+    A version is what ``dim_project`` gives for all rows landed up to a moment. It is
+    valid from the landing that brought its dates until the next change; the current
+    version has no ``valid_to``. Rows are reduced to one per project, client and
+    landing before any of them are put in order.
+    """
+    landings = allocations.groupBy("project", "client", landed).agg(F.min("start_date").alias("start"), F.max("end_date").alias("end"))
+    pair = Window.partitionBy("project", "client").orderBy(landed)
+    spans = landings.select("project", "client", F.col(landed).alias("valid_from"),
+                            F.struct(F.min("start").over(pair).alias("start"), F.max("end").over(pair).alias("end")).alias("span"))
+    in_order = Window.partitionBy("project", "client").orderBy("valid_from")
+    changes = spans.withColumn("changed", ~F.col("span").eqNullSafe(F.lag("span").over(in_order))).where("changed")
+    return changes.select(
+        surrogate_key("project").alias("project_id"), surrogate_key("client").alias("client_id"), F.col("project").alias("project_name"),
+        F.col("span.start").alias("project_start_date"), F.col("span.end").alias("project_end_date"),
+        "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that tells how a table changed: ``rows_before``, ``rows_after``,
+    ``rows_added`` and ``rows_removed``. Rows compare in all columns, NULLs equal, and
+    a row held several times counts as often."""
+    both = before.withColumns({"__old": F.lit(1), "__new": F.lit(0)}).unionByName(after.withColumns({"__old": F.lit(0), "__new": F.lit(1)}))
+    rows = both.groupBy(*after.columns).agg(F.sum("__old").alias("old"), F.sum("__new").alias("new"))
+    totals = {"rows_before": F.col("old"), "rows_after": F.col("new"), "rows_added": F.greatest(F.col("new") - F.col("old"), F.lit(0)),
+              "rows_removed": F.greatest(F.col("old") - F.col("new"), F.lit(0))}
+    return rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in totals.items()])
+
+
 def dim_team_member(allocations: DataFrame) -> DataFrame:
     """Distinct (name, role) pairs; a person with two roles has two rows with one id."""
     return (

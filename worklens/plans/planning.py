@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from worklens.functions.dates import utc_date
 from worklens.operators.graph import connected_groups
 from worklens.operators.intervals import overlap_stats
 from worklens.plans.sheets import raw_time_entries, staged_allocations, staged_time_entries
@@ -49,7 +50,7 @@ def stale_allocations(spark: SparkSession, root: str, as_of: dt.date | None = No
     ``as_of`` is the day of the latest time-entry export unless given. An
     allocation without a name or project can't have entries and is returned too.
     """
-    day = as_of or raw_time_entries(spark, root).agg(F.to_date(F.max("landed_at"))).first()[0]
+    day = as_of or raw_time_entries(spark, root).agg(utc_date(F.max("landed_at"))).first()[0]
     ended = staged_allocations(spark, root).where(F.col("end_date") < F.lit(day))
     worked = staged_time_entries(spark, root).select("name", "project")
     return ended.join(worked, ["name", "project"], "left_anti").select(

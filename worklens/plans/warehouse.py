@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worklens.functions.dates import utc_date
 from worklens.functions.keys import surrogate_key
 from worklens.operators import quality, warehouse
-from worklens.plans.sheets import staged_allocations, staged_time_entries
+from worklens.plans.sheets import (cleaned_allocations, cleaned_time_entries, raw_allocations, raw_time_entries,
+                                   staged_allocations, staged_time_entries)
 from worklens.session import checkpoint_root, fresh_location, fresh_table_name
-from worklens.sources.tables import materialize
+from worklens.sources.tables import materialize, stored
 
 
 def _store(df: DataFrame, label: str, location: str | None) -> DataFrame:
@@ -39,6 +43,11 @@ def dim_project(spark: SparkSession, root: str, location: str | None = None) ->
     return _store(warehouse.dim_project(staged_allocations(spark, root)), "dim_project", location)
 
 
+def dim_project_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """How each project's planned span changed from export to export; stored."""
+    return _store(warehouse.dim_project_history(cleaned_allocations(spark, root, distinct=False)), "dim_project_history", location)
+
+
 def dim_team_member(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Team-member dimension per (name, role); stored."""
     return _store(warehouse.dim_team_member(staged_allocations(spark, root)), "dim_team_member", location)
@@ -129,6 +138,28 @@ def entries_outside_project_window(spark: SparkSession, root: str) -> DataFrame:
         "project_end_date", F.col("days_outside").cast("int").alias("days_outside"))
 
 
+def _tables(entries: DataFrame, allocations: DataFrame, calendar: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How each table of the warehouse is made from staging."""
+    return {
+        "dim_date": lambda: calendar,
+        "dim_client": lambda: warehouse.dim_client(allocations),
+        "dim_role": lambda: warehouse.dim_role(allocations),
+        "dim_task": lambda: warehouse.dim_task(allocations),
+        "dim_project": lambda: warehouse.dim_project(allocations),
+        "dim_team_member": lambda: warehouse.dim_team_member(allocations),
+        "fact_project_activity": lambda: warehouse.fact_project_activity(entries, allocations, calendar),
+    }
+
+
+def _store_tables(tables: dict[str, Callable[[], DataFrame]], base: str) -> dict[str, DataFrame]:
+    """Store all tables below ``base`` and register each under its name. They are
+    independent, so small dimensions overlap with the fact instead of queueing behind it."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        jobs = {name: pool.submit(lambda name, make: materialize(make(), name, "table", path=f"{base}/{name}"), name, make)
+                for name, make in tables.items()}
+        return {name: job.result() for name, job in jobs.items()}
+
+
 def build_warehouse(spark: SparkSession, root: str, location: str | None = None,
                     start=warehouse.CALENDAR_START, end=warehouse.CALENDAR_END,
                     entries: DataFrame | None = None, allocations: DataFrame | None = None) -> DataFrame:
@@ -156,25 +187,31 @@ def build_warehouse(spark: SparkSession, root: str, location: str | None = None,
     allocations_ok = "stage_allocations" not in failed
     entries_ok = "stage_time_entries" not in failed
 
-    calendar = warehouse.dim_date(spark, start, end)
-    plan = [
-        ("dim_date", True, lambda: calendar),
-        ("dim_client", allocations_ok, lambda: warehouse.dim_client(staged_allocs)),
-        ("dim_role", allocations_ok, lambda: warehouse.dim_role(staged_allocs)),
-        ("dim_task", allocations_ok, lambda: warehouse.dim_task(staged_allocs)),
-        ("dim_project", allocations_ok, lambda: warehouse.dim_project(staged_allocs)),
-        ("dim_team_member", allocations_ok, lambda: warehouse.dim_team_member(staged_allocs)),
-        ("fact_project_activity", allocations_ok and entries_ok,
-         lambda: warehouse.fact_project_activity(staged_entries, staged_allocs, calendar)),
-    ]
-
-    def store(name: str, make) -> int:
-        return materialize(make(), name, "table", path=f"{base}/{name}").count()
-
-    # The tables are independent, so their jobs run concurrently: small
-    # dimensions overlap with the fact instead of queueing behind it.
-    with ThreadPoolExecutor(max_workers=len(plan)) as pool:
-        futures = {name: pool.submit(store, name, make) for name, ok, make in plan if ok}
-        statuses = [(name, "built", futures[name].result()) if ok else (name, "skipped", None)
-                    for name, ok, _ in plan]
+    tables = _tables(staged_entries, staged_allocs, warehouse.dim_date(spark, start, end))
+    ready = {name: name == "dim_date" or (allocations_ok and (entries_ok or name != "fact_project_activity")) for name in tables}
+    built = _store_tables({name: make for name, make in tables.items() if ready[name]}, base)
+    statuses = [(name, "built", built[name].count()) if ready[name] else (name, "skipped", None) for name in tables]
     return spark.createDataFrame(statuses, "table_name string, status string, row_count bigint")
+
+
+def warehouse_refresh_changes(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Refresh the warehouse with the exports of each sheet's latest landing day, and
+    count per table the rows that this added and removed.
+
+    The warehouse is built without that day's exports, then with them. Both versions
+    are stored, and the tables' names lead to the new one. A sheet row is staged once,
+    with the time of its first landing, which tells the versions it belongs to.
+    """
+    base = location or fresh_location(spark, "warehouse")
+    staged, latest = [], []
+    for raw, cleaned in ((raw_time_entries, cleaned_time_entries), (raw_allocations, cleaned_allocations)):
+        rows = cleaned(spark, root, distinct=False).drop("export_file")
+        columns = [c for c in rows.columns if c != "landed_at"]
+        staged.append(stored(rows.groupBy(*columns).agg(utc_date(F.min("landed_at")).alias("landed_on")), "staged-sheet"))
+        latest.append(raw(spark, root).agg(utc_date(F.max("landed_at"))).first()[0])
+    calendar = warehouse.dim_date(spark)
+    earlier = [rows.where(F.col("landed_on") < F.lit(day)).drop("landed_on") for rows, day in zip(staged, latest)]
+    before = _store_tables(_tables(*earlier, calendar), f"{base}/before")
+    after = _store_tables(_tables(*[rows.drop("landed_on") for rows in staged], calendar), f"{base}/after")
+    changes = [warehouse.row_changes(before[name], after[name]).select(F.lit(name).alias("table_name"), "*") for name in after]
+    return reduce(DataFrame.unionByName, changes)
