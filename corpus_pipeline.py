@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     """Documents that the quality classifier accepts."""
     labels = read_raw(spark, root, "labels")
     model = quality.train_quality_model(docs, labels.where(~held_out(F.col("doc_id"), 5, 0)))
-    return quality.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return quality.keep_accepted(docs, model)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.llm.samples import best_temperature, sampled
@@ -156,13 +156,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     return fit_quality(rows.column(1).to_pylist(), rows.column(2).to_pylist())
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", accept_from: float = ACCEPT_FROM) -> DataFrame:
-    """All rows and columns of ``docs`` with ``score`` (0 to 1, higher is better) and
-    ``predicted``: 1 if the score is ``accept_from`` or more.
-
-    Null and empty texts are scored like a text without words. Earlier columns
-    named ``score`` or ``predicted`` are replaced.
-    """
+def _score(docs: DataFrame, model: QualityModel, text_col: str) -> Column:
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -172,4 +166,19 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
             pooled = np.stack([shipped.value.pooled(text, places) for text in part]) if len(part) else np.zeros((0, 2 * DIMENSIONS))
             yield pd.Series(shipped.value.score(pooled))
 
-    return docs.withColumn("score", score(F.col(text_col))).withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
+    return score(F.col(text_col))
+
+
+def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", accept_from: float = ACCEPT_FROM) -> DataFrame:
+    """All rows and columns of ``docs`` with ``score`` (0 to 1, higher is better) and
+    ``predicted``: 1 if the score is ``accept_from`` or more.
+
+    Null and empty texts are scored like a text without words. Earlier columns
+    named ``score`` or ``predicted`` are replaced.
+    """
+    return docs.withColumn("score", _score(docs, model, text_col)).withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
+
+
+def keep_accepted(docs: DataFrame, model: QualityModel, text_col: str = "text", accept_from: float = ACCEPT_FROM) -> DataFrame:
+    """The rows of ``docs`` with a score of ``accept_from`` or more, with their own columns only."""
+    return docs.where(_score(docs, model, text_col) >= accept_from)

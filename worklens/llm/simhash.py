@@ -213,5 +213,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = stored(groups.groupBy(F.col(id_col).alias("known_id")).agg(
         F.count_if(F.col(id_col).eqNullSafe(F.col("component_id"))).alias("n")).where("n <> 1"), "copies")
     # Copies are fewer than the documents that stay, so their ids are the smaller side to send.
-    kept = docs.join(named.where("n = 0"), F.col(id_col).eqNullSafe(F.col("known_id")), "left_anti")
+    kept = docs.join(named.where("n = 0"), docs[id_col].eqNullSafe(named["known_id"]), "left_anti")
     return kept if named.where("n > 1").isEmpty() else kept.dropDuplicates([id_col])
