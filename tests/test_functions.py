@@ -18,6 +18,7 @@ from worklens.functions import (
     log_hour,
     log_timestamp,
     month_name,
+    null_if_missing,
     parse_date,
     strip,
     surrogate_key,
@@ -72,6 +73,12 @@ def test_title_keeps_null(spark):
     assert [r[0] for r in df.select(null_if_missing(F.col("v"))).collect()] == [None, None, " x "]
 
 
+def test_missing_value_tokens_are_whole_cells(spark):
+    cells = ["", "N/A", "#NA", "#N/A N/A", "-nan", "1.#IND", "-1.#QNAN", " N/A", "na", "n/a x", "1.#INF"]
+    df = spark.createDataFrame([(c,) for c in cells], "v string")
+    assert [r[0] for r in df.select(null_if_missing("v")).collect()] == [None] * 7 + cells[7:]
+
+
 TEXT = st.text(alphabet=st.sampled_from(list("abcXYZ019 -'/.,_\t\n") + ["é", "Ö", "ß", "σ", "Ж", "ж", "\u00a0", "中"]),
                max_size=24)
 

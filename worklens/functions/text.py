@@ -27,7 +27,8 @@ _STARTS_WITH_LETTER = rf"^[{_LETTER}]"
 _DOT_ABOVE = "\u0307"
 
 # Cell texts a sheet export uses for an empty cell; they read as NULL.
-MISSING_TOKENS = ("", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "nan", "NaN", "None", "#N/A")
+MISSING_TOKENS = ("", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "nan", "NaN", "-nan", "-NaN", "None", "#N/A", "#N/A N/A", "#NA",
+                  "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 
 def _col(c: Column | str) -> Column:

@@ -1,6 +1,6 @@
 -- Cleaned sheet rows per export file, as the loads produce them.
 allocation_cells AS (
-  SELECT export_file, landed_at, CASE WHEN client IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE client END AS client, CASE WHEN project IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE project END AS project, CASE WHEN role IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE role END AS role, CASE WHEN name IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE name END AS name, CASE WHEN task IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE task END AS task, CASE WHEN start_date IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE start_date END AS start_date, CASE WHEN end_date IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE end_date END AS end_date, CASE WHEN estimated_hours IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE estimated_hours END AS estimated_hours
+  SELECT export_file, landed_at, CASE WHEN client IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE client END AS client, CASE WHEN project IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE project END AS project, CASE WHEN role IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE role END AS role, CASE WHEN name IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE name END AS name, CASE WHEN task IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE task END AS task, CASE WHEN start_date IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE start_date END AS start_date, CASE WHEN end_date IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE end_date END AS end_date, CASE WHEN estimated_hours IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE estimated_hours END AS estimated_hours
   FROM allocation_rows
 ),
 allocation_typed AS (
@@ -17,7 +17,7 @@ cleaned_allocations AS (
   FROM allocation_typed WHERE end_date >= start_date
 ),
 time_entry_cells AS (
-  SELECT export_file, landed_at, CASE WHEN client IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE client END AS client, CASE WHEN project IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE project END AS project, CASE WHEN name IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE name END AS name, CASE WHEN task IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE task END AS task, CASE WHEN date IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE date END AS date, CASE WHEN hours IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE hours END AS hours, CASE WHEN note IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE note END AS note, CASE WHEN billable IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', 'None', '#N/A') THEN NULL ELSE billable END AS billable
+  SELECT export_file, landed_at, CASE WHEN client IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE client END AS client, CASE WHEN project IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE project END AS project, CASE WHEN name IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE name END AS name, CASE WHEN task IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE task END AS task, CASE WHEN date IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE date END AS date, CASE WHEN hours IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE hours END AS hours, CASE WHEN note IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE note END AS note, CASE WHEN billable IN ('', 'N/A', 'n/a', 'NA', '<NA>', 'NULL', 'null', 'nan', 'NaN', '-nan', '-NaN', 'None', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE billable END AS billable
   FROM time_entry_rows
 ),
 cleaned_time_entries AS (
