@@ -110,6 +110,15 @@ def test_weak_secrets_need_their_other_parts(spark):
     assert secrets.find_secrets(docs(spark, [])).count() == 0
 
 
+def test_secrets_right_after_an_equals_sign_are_found(spark):
+    # Credentials made up for the test, as environment files and shell exports write them.
+    access, bare = "AKIA" + "Q7" * 8, "aB3" * 13 + "x"
+    text = f"AWS_ACCESS_KEY_ID={access}\nexport AWS_SECRET_ACCESS_KEY={bare}\nURL=https://store.invalid/x"
+    spans = secrets.find_secrets(docs(spark, [(1, text, "a")])).first().spans
+    assert [(secrets.KINDS[s.kind], text[s.start:s.end]) for s in spans] == [
+        ("access", access), ("secret", bare), ("endpoint", "https://store.invalid/x")]
+
+
 def test_tokens_equal_those_of_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -32,7 +32,7 @@ STRONG = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 }
 WEAK = {
-    "secret": (r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    "secret": (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
     "endpoint": (r"""https?://[^\s"'<>]+""", 0, 10),
 }
 KINDS = [*STRONG, *WEAK]
