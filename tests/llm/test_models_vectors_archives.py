@@ -78,6 +78,19 @@ def test_vector_links_are_those_of_all_pairs(spark, monkeypatch):
     assert vector_neardup.near_duplicate_vectors(vectors(spark, [])).count() == 0
 
 
+def test_vector_links_are_found_around_a_strong_common_direction(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(3000, 32)) / 32 ** 0.5
+    data[:, 0] += 1.8
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    turn = rng.normal(size=(1000, 32))
+    turn -= (turn * data[:1000]).sum(1)[:, None] * data[:1000]
+    data[1000:2000] = 0.955 * data[:1000] + (1 - 0.955 ** 2) ** 0.5 * turn / np.linalg.norm(turn, axis=1)[:, None]
+    near = data @ data.T >= 0.95
+    got = vector_neardup.near_duplicate_vectors(vectors(spark, [(i, v.tolist()) for i, v in enumerate(data)])).agg(F.sum("n_links")).first()[0]
+    assert 0.96 * (near.sum() - len(data)) <= got <= near.sum() - len(data)
+
+
 def test_highest_products_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(inner_products, "CANDIDATE_BLOCK", 100)
     monkeypatch.setattr(inner_products, "QUERY_BLOCK", 20)

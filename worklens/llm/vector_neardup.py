@@ -6,7 +6,8 @@
 2. The code is cut into substrings, each of which is the key of one hash table.
    Similar vectors agree in most bits, so they share some substring. Substrings get
    longer as the corpus grows, which keeps the tables' groups small, and the number
-   of tables follows from the recall wanted at the threshold.
+   of tables follows from the recall wanted at the threshold and from how closely
+   the vectors lie around their mean.
 3. Vectors that share a table's key are compared with their original components in
    double precision.
 
@@ -19,8 +20,9 @@ the first.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import ceil, exp, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,7 @@ THRESHOLD = 0.95
 RECALL = 0.97
 SAMPLE_ROWS = 4000
 BLOCK_ROWS = 1500
+MOST_TABLES = 4096
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -65,11 +68,27 @@ def fit_rotations(sample: np.ndarray, count: int, steps: int = 30, seed: int = 1
     return mean, np.concatenate(found, 1)
 
 
-def table_sizes(vectors: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Bits of a table's key and number of tables, so that few unlike vectors meet and similar ones do with chance ``recall``."""
-    bits = min(max(6, ceil(log2(max(vectors, 2))) + 3), 60)
-    meet = (1 - acos(threshold) / pi) ** bits
-    return bits, ceil(log(1 - recall) / log(1 - meet))
+def table_sizes(vectors: int, lengths: np.ndarray, threshold: float, recall: float) -> tuple[int, int]:
+    """Bits of a table's key and number of tables, so that similar vectors meet with chance ``recall`` at least cost.
+
+    ``lengths`` are those of sampled unit vectors after the mean is subtracted. The
+    shorter they are, the wider is the angle that a pair at the threshold then
+    encloses, and the fewer signs it shares. Where that takes too many tables, keys
+    get shorter; a key of no bits compares all vectors.
+    """
+    chord = sqrt(2 * (1 - threshold))
+    typical = np.maximum(np.quantile(lengths, np.linspace(0, 1, 201)), 1e-9)
+    agree = 1 - 2 * np.arcsin(np.minimum(chord / (2 * typical), 1)) / pi
+    choices = []
+    for bits in range(min(max(6, ceil(log2(max(vectors, 2))) + 3), 60) + 1):
+        apart = 1 - agree ** bits
+        tables = 1 + bisect_left(range(1, MOST_TABLES + 1), recall, key=lambda count: 1 - np.mean(apart ** count))
+        if tables <= MOST_TABLES:
+            # In units of one table entry: sending a vector and its keys to each block of its group, and comparing it there.
+            others = vectors / 2 ** bits
+            sent = (1 - exp(-others)) * max(1, others / BLOCK_ROWS) * (3 + tables / 25)
+            choices.append((tables * (1 + sent + others / 50), bits, tables))
+    return min(choices)[1:]
 
 
 def _matrix(blobs: list[bytes], kind: str, width: int | None = None) -> np.ndarray:
@@ -88,6 +107,8 @@ def linked_in_block(rows: list[dict], table: int, kind: str, threshold: float) -
         near &= sides[:, None] != sides[None, :]
     if not near.any():
         return []
+    linked = np.flatnonzero(near.any(1))
+    rows, near = [rows[i] for i in linked], near[np.ix_(linked, linked)]
     keys = np.array([row["keys"] for row in rows], np.int64)
     for earlier in range(table):
         near &= keys[:, None, earlier] != keys[None, :, earlier]
@@ -135,10 +156,10 @@ def near_duplicate_vectors(items: DataFrame, id_col: str = "vec_id", vector_col:
     classes = stored(alike.select("id", "v", "copies").mapInArrow(packed, "id long, vector binary, copies long"), "vectors")
     total = classes.count()
     sample = [row.vector for row in classes.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").collect()]
-    bits, tables = table_sizes(total, threshold, recall)
     width = (classes.agg(F.max(F.octet_length("vector"))).first()[0] or 8) // np.dtype(kind).itemsize
     data = unit_rows(_matrix(sample, kind, width)) if sample else np.zeros((1, width))
-    mean, projections = fit_rotations(data, ceil(bits * tables / width))
+    bits, tables = table_sizes(total, np.linalg.norm(data - data.mean(0), axis=1), threshold, recall)
+    mean, projections = fit_rotations(data, max(ceil(bits * tables / width), 1))
     shipped = spark.sparkContext.broadcast((mean, projections[:, :bits * tables]))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
