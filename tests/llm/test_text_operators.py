@@ -23,19 +23,16 @@ ODD = [(1, None, "a"), (2, "", None), (3, " \n\t", "a"), (3, " \n\t", "a"), (4,
 
 
 def without_repeats(rows, least):
-    """Cut every run of lines with ``least`` words that occurs at an earlier place, trying all runs."""
+    """The words left when every run of ``least`` words that occurs at an earlier place is cut, trying all runs."""
     seen, out = set(), {}
     for key, text in sorted(rows):
-        lines = [(at, line.strip(), len(line.split())) for at, line in enumerate(text.split("\n")) if line.strip()]
-        gone = set()
-        for i in range(len(lines)):
-            for j in range(i, len(lines)):
-                run = tuple(line for _, line, _ in lines[i:j + 1])
-                if sum(words for *_, words in lines[i:j + 1]) >= least:
-                    if run in seen:
-                        gone.update(range(lines[i][0], lines[j][0] + 1))
-                    seen.add(run)
-        out[key] = "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+        words, gone = text.split(), set()
+        for i in range(len(words) - least + 1):
+            run = tuple(words[i:i + least])
+            if run in seen:
+                gone.update(range(i, i + least))
+            seen.add(run)
+        out[key] = [word for at, word in enumerate(words) if at not in gone]
     return out
 
 
@@ -44,7 +41,15 @@ def test_repeated_passages_are_those_found_by_trying_all_runs(spark):
     lines = ["a b", "c", "d e f", " c ", "", "g h", "i"]
     rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 9)))) for i in range(60)]
     got = line_dedup.remove_repeated_passages(docs(spark, [(i, text, "a") for i, text in rows]), min_words=5)
-    assert {r.doc_id: r.text for r in got.collect()} == without_repeats(rows, 5)
+    assert {r.doc_id: r.text.split() for r in got.collect()} == without_repeats(rows, 5)
+
+
+def test_passages_inside_longer_lines_are_cut(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, f"first {passage} end\nmore", "a"), (2, f"top\nother  start {passage} other end \n", "a"), (3, f" {passage}\n\nlast", "a"),
+            (4, "a b " * 26, "a")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_passages(docs(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("top\nother  start other end \n", 0), 3: ("last", 2), 4: ("a b", 0)}
 
 
 def test_line_dedup_on_odd_rows(spark):

@@ -1,20 +1,19 @@
-"""Removal of passages that repeat an earlier passage, line by line.
-
-A run of lines counts as a passage when it holds at least ``min_words`` words.
-For every line, one window of lines starts there and one ends there, each just
-long enough to reach ``min_words``; between them these windows cover every line
-of every passage, so a match found anywhere in a passage extends to both its
-ends. The steps:
-
-1. hash the lines and take the smallest line hash of each window as its
-   fingerprint (winnowing). Two equal windows always have the same
-   fingerprint, so passages that repeat are guaranteed to share one;
-2. join windows on fingerprints that occur at more than one place. Text that
-   repeats nowhere leaves the job here;
-3. compare what is left by the hash of all lines in the window, and find the
-   first place of each content;
-4. merge the windows that have an earlier equal into runs, and cut those lines
-   out of the texts.
+"""Removal of passages that repeat an earlier passage, word by word.
+
+A passage is a run of ``min_words`` words or more, wherever it stands in its lines.
+Each place in a text starts a window of that many words. The steps:
+
+1. hash the short word sequences of a text and take the smallest hash in each window
+   as its fingerprint (winnowing). Two equal windows always have the same fingerprint,
+   and neighbouring windows mostly share one, so a text has few of them;
+2. join on fingerprints that occur at more than one place. Text that repeats nowhere
+   leaves the job here;
+3. compare what is left in spans, which are windows in a row with one fingerprint. A
+   span that equals an earlier one repeats as a whole. Where different spans share a
+   fingerprint, as at the ends of a passage, the first of each content is compared
+   window by window;
+4. merge the windows that have an earlier equal into runs, and cut those words out of
+   the texts.
 
 Everything is a grouped minimum, a count or an equi-join on a hash, so a
 passage found in a third of all documents is combined before it is shuffled,
@@ -23,78 +22,125 @@ and its join can be split. No pair of documents is ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worklens.llm.rows import content_key, word_count
+from worklens.llm.rows import WORD, content_key, word_count
 from worklens.sources.tables import stored
 
 MIN_WORDS = 50
+SEQUENCE_WORDS = 16
+SPACE = r"[\x20\x09-\x0D]"
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once a row, however often ``body`` reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
+
 
+def _sliding_least(values: Column, width: int) -> Column:
+    """The least of each ``width`` neighbours, from the least of half as many."""
+    if width == 1:
+        return values
+    half = (width + 1) // 2
+    return _once(_sliding_least(values, half), lambda least: F.transform(
+        F.slice(least, 1, F.size(least) - (width - half)), lambda value, at: F.least(value, F.get(least, at + (width - half)))))
 
-def _hashed_lines(pieces: Column) -> Column:
-    """Position, words and two hashes of each line that holds a word; space around a line doesn't count."""
-    hashed = F.transform(pieces, lambda line, at: F.struct(
-        at.alias("at"), word_count(line).alias("words"),
-        F.xxhash64(F.trim(F.translate(line, "\t\r", "  "))).alias("h"),
-        F.xxhash64(F.lit(1), F.trim(F.translate(line, "\t\r", "  "))).alias("g")))
-    return F.filter(hashed, lambda line: line["words"] > 0)
 
+def _sequences(words: Column, length: int) -> Column:
+    """A hash of each ``length`` words in a row, a power of two, from those of half as many."""
+    if length == 1:
+        return words
+    half = length // 2
+    return _once(_sequences(words, half), lambda shorter: F.transform(
+        F.slice(shorter, 1, F.size(shorter) - half), lambda value, at: F.xxhash64(value, F.get(shorter, at + half))))
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per window: its document, first and last line, fingerprint and content."""
-    lines = (docs.groupBy("doc").agg(F.first("order").alias("order"), F.first("lines").alias("lines"))
-             .select("doc", "order", F.explode("lines").alias("line")).select("doc", "order", "line.*"))
-    upto = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("end", F.sum("words").over(upto)).withColumn("begin", F.col("end") - F.col("words"))
-    after = Window.partitionBy("doc").orderBy("begin").rangeBetween(0, min_words - 1)
-    before = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_words, 0)
 
-    def ending(window, side: str) -> Column:
-        return F.struct(
-            F.min("at").over(window).alias("first"), F.max("at").over(window).alias("last"),
-            F.sum("words").over(window).alias("words"), F.min("h").over(window).alias("print"),
-            F.xxhash64(F.collect_list("h").over(window)).alias("a"),
-            F.xxhash64(F.collect_list("g").over(window)).alias("b")).alias(side)
+def _spans(text: Column, min_words: int) -> Column:
+    """The spans of a text of ``min_words`` words or more: fingerprint, first and last window, a hash of all words,
+    and whether the fingerprint's sequence occurs there ``again``, so that windows of the span may equal each other."""
+    length = min(SEQUENCE_WORDS, 1 << (((min_words + 1) // 2).bit_length() - 1))
+    width = min_words - length + 1
 
-    both = lines.select("doc", "order", ending(after, "after")).unionByName(
-        lines.select("doc", "order", ending(before, "after")))
-    return both.select("doc", "order", "after.*").where(F.col("words") >= min_words).drop("words")
+    def changes(prints: Column) -> Column:
+        found = F.transform(prints, lambda own, at: F.when(
+            (at == 0) | (own != F.get(prints, at - 1)), F.struct(own.alias("print"), at.alias("first"))))
+        end = F.struct(F.lit(0).cast("long").alias("print"), F.size(prints).alias("first"))
+        return F.concat(F.filter(found, lambda change: change.isNotNull()), F.array(end))
 
+    def spans(words: Column, sequences: Column, changed: Column) -> Column:
+        return F.transform(F.slice(changed, 1, F.size(changed) - 1), lambda change, at: _once(
+            F.get(changed, at + 1)["first"] - 1, lambda last: F.struct(
+                change["print"].alias("print"), change["first"].alias("first"), last.alias("last"),
+                F.xxhash64(F.slice(words, change["first"] + 1, last - change["first"] + min_words)).alias("content"),
+                (F.size(F.filter(F.slice(sequences, change["first"] + 1, last - change["first"] + width),
+                                 lambda value: value == change["print"])) > 1).alias("again"))))
 
-def _repeated_lines(windows: DataFrame) -> DataFrame:
-    """Per document, the sorted and disjoint line ranges that repeat an earlier passage."""
+    return _once(_word_hashes(text), lambda words: _once(_sequences(words, length), lambda sequences: _once(
+        _once(_sliding_least(sequences, width), changes), lambda changed: spans(words, sequences, changed))))
+
+
+def _repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the sorted and disjoint ranges of words that repeat an earlier passage."""
     place, mark = F.struct("order", "doc", "first"), F.xxhash64("doc", "first")
     several = F.min(mark) != F.max(mark)
-    shared = windows.groupBy("print").agg(several.alias("several")).where("several").select("print")
-    candidates = windows.join(shared, "print", "left_semi")
-    originals = candidates.groupBy("a", "b").agg(F.min(place).alias("low"), several.alias("several")).where("several")
-    later = candidates.join(originals, ["a", "b"]).where(place > F.col("low")).select("doc", "first", "last").distinct()
-    earlier = Window.partitionBy("doc").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    starts = later.withColumn("opens", F.coalesce((F.col("first") > F.max("last").over(earlier)).cast("int"), F.lit(1)))
-    upto = Window.partitionBy("doc").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = starts.withColumn("run", F.sum("opens").over(upto)).groupBy("doc", "run").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"))
-    return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
-
-
-def _without(pieces: Column, runs: Column) -> Column:
+    spans = stored(docs.select("doc", "order", F.explode(_spans(F.col("text"), min_words)).alias("span")).select("doc", "order", "span.*"), "passage-spans")
+    shared = spans.groupBy("print").agg((several | F.max("again")).alias("several")).where("several").select("print")
+    contents = stored(spans.join(shared, "print", "left_semi").groupBy("print", "content").agg(
+        F.min(place).alias("low"), F.max(F.col("last") - F.col("first")).alias("more"), several.alias("several"), F.max("again").alias("again")), "passage-contents")
+    whole = spans.join(contents.where("several").select("print", "content", "low"), ["print", "content"]).where(place > F.col("low"))
+
+    differing = contents.groupBy("print").agg(((F.count(F.lit(1)) > 1) | F.max("again")).alias("differ")).where("differ").select("print")
+    asked = contents.join(differing, "print", "left_semi").groupBy(F.col("low.doc").alias("doc")).agg(
+        F.collect_list(F.struct(F.col("low.first").alias("first"), (F.col("low.first") + F.col("more")).alias("last"))).alias("asked"))
+    starts = F.flatten(F.transform("asked", lambda span: F.sequence(span["first"], span["last"])))
+    hashed = _once(_word_hashes(F.col("text")), lambda words: F.transform(starts, lambda at: _once(
+        F.slice(words, at + 1, min_words), lambda window: F.struct(
+            at.alias("first"), F.xxhash64(window).alias("a"), F.xxhash64(F.lit(1), window).alias("b")))))
+    windows = stored(docs.join(asked, "doc").select("doc", "order", F.explode(hashed).alias("window")).select("doc", "order", "window.*"), "passage-windows")
+    originals = windows.groupBy("a", "b").agg(F.min(place).alias("low"), several.alias("several")).where("several").select("a", "b", "low")
+    single = windows.join(originals, ["a", "b"]).where(place > F.col("low"))
+
+    later = whole.select("doc", "first", "last").unionByName(single.select("doc", "first", F.col("first").alias("last")))
+    # Only the first span of each content is compared by windows, and only the others repeat as a whole: ranges are disjoint.
+    listed = later.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("found"))
+    begins = F.filter("found", lambda own, at: (at == 0) | (own["first"] - F.get("found", at - 1)["last"] > min_words))
+    ends = F.filter("found", lambda own, at: (at == F.size("found") - 1) | (F.get("found", at + 1)["first"] - own["last"] > min_words))
+    return listed.select("doc", F.zip_with(begins, ends, lambda begin, end: F.struct(
+        begin["first"].alias("first"), (end["last"] + min_words - 1).alias("last"))).alias("runs"))
+
+
+def _without(text: Column, runs: Column) -> Column:
+    """The text without runs of words and the space before them; nor does space stay where the text's begin or end went."""
+    pieces = F.regexp_extract_all(text, F.lit(f"{SPACE}*{WORD}|{SPACE}+$"), F.lit(0))
+    words = word_count(text).cast("int")
     begins = F.concat(F.array(F.lit(0)), F.transform(runs, lambda run: run["last"] + 1))
-    ends = F.concat(F.transform(runs, lambda run: run["first"]), F.array(F.size(pieces)))
-    return F.array_join(F.flatten(F.zip_with(begins, ends, lambda b, e: F.slice(pieces, b + 1, e - b))), "\n")
+
+    def kept(pieces: Column) -> Column:
+        ends = F.concat(F.transform(runs, lambda run: run["first"]), F.array(
+            F.when(F.element_at(runs, -1)["last"] == words - 1, words).otherwise(F.size(pieces))))
+        return F.array_join(F.flatten(F.zip_with(begins, ends, lambda b, e: F.slice(pieces, b + 1, e - b))), "")
+
+    left = _once(pieces, kept)
+    return F.when(runs[0]["first"] == 0, F.regexp_replace(left, f"^{SPACE}+", "")).otherwise(left)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of ``docs``, with passages that occur earlier cut from
-    the texts, and ``removed_lines``: how many lines went.
+    the texts, and ``removed_lines``: how many lines fewer a text has.
 
-    A line goes if it is part of a run of consecutive lines that holds
-    ``min_words`` words or more and also occurs at an earlier place: in a
-    document with a smaller id, or further up in the same document. Lines
-    compare without the space around them, and lines without a word don't
-    interrupt a run. The first place of each line always stays, so nothing is
-    lost from the corpus. A text that repeats others as a whole becomes empty.
+    A word goes if it is part of a run of ``min_words`` words or more that also
+    occurs at an earlier place: in a document with a smaller id, or further up in
+    the same document. Runs may begin and end inside lines, and the space between
+    words doesn't count. The first place of each passage stays. A text that repeats
+    others as a whole becomes empty.
 
     Rows without an id come after all others. Rows equal in id and text count as
     one document and keep equal texts. Null texts stay null; an empty table gives
@@ -104,14 +150,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
                         content_key(F.col(id_col), F.col(text_col)).alias("doc"))
     text = F.col("row")[text_col]
-    hashed = keyed.where(word_count(text) >= min_words).select(
-        "doc", F.struct(F.col("row")[id_col].isNull().alias("last"), F.col("row")[id_col].alias("id")).alias("order"),
-        _hashed_lines(F.split(text, "\n")).alias("lines"))
-    windows = stored(_windows(hashed, min_words), "line-windows")
-    cut = keyed.join(_repeated_lines(windows), "doc", "left")
-    pieces = F.split(text, "\n")
-    removed = F.aggregate("runs", F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1)
+    long = keyed.where(word_count(text) >= min_words).select(
+        "doc", F.struct(F.col("row")[id_col].isNull().alias("last"), F.col("row")[id_col].alias("id")).alias("order"), text.alias("text"))
+    cut = keyed.join(_repeated_words(long, min_words), "doc", "left").select(
+        "row", F.when(F.col("runs").isNotNull(), _without(text, F.col("runs"))).alias("left"))
+
+    def lines(of: Column) -> Column:
+        return F.when(of == "", 0).otherwise(F.regexp_count(of, F.lit("\n")) + 1)
+
     return cut.select(
-        *[(F.when(F.col("runs").isNull(), text).otherwise(_without(pieces, F.col("runs"))) if c == text_col
-           else F.col("row")[c]).alias(c) for c in kept],
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+        *[(F.coalesce("left", text) if c == text_col else F.col("row")[c]).alias(c) for c in kept],
+        F.when(F.col("left").isNull(), 0).otherwise(lines(text) - lines(F.col("left"))).alias("removed_lines"))
