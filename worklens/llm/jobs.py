@@ -11,16 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.llm import bpe, inner_products, language_id, line_dedup, mixing, quality, secrets, simhash, vector_neardup, warc
+from worklens.llm import bpe, inner_products, language_id, line_dedup, mixing, phrases, quality, secrets, simhash, token_files, vector_neardup, warc
 from worklens.llm.samples import held_out
 from worklens.sources.tables import read_raw
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+DOCUMENT_END = 2
 
 
-def vocabulary_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +98,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that an earlier document holds."""
     return line_dedup.remove_repeated_passages(read_raw(spark, root, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of all documents written to files in the order of their ids and read back: where each document starts, with a checksum."""
+    files = token_files.write_token_files(read_raw(spark, root, "documents"), vocabulary_path(BYTE_VOCABULARY), DOCUMENT_END)
+    return token_files.read_token_files(spark, files).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in the documents of each language."""
+    return phrases.mine_phrases(read_raw(spark, root, "documents"))
