@@ -50,6 +50,19 @@ def test_files_hold_all_documents_in_order(spark):
     assert sorted(found) == sorted((r[0] or -1, library.encode(r[1] or "", add_special_tokens=False).ids) for r in rows)
 
 
+def test_texts_cut_into_words_give_the_tokens_of_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    rng = random.Random(7)
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1c", "\u2028", "a", "the", "'s", "'", "12", "?!", "é", "漢字", "👍🏽", "<|endoftext|>", "<|", "_"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4000)]
+    tokenizer = token_files._ByWords(path)
+    for at in range(0, 4000, 500):
+        got = tokenizer.encode(texts[at:at + 500], 2)
+        for text, ids in zip(texts[at:at + 500], got, strict=True):
+            assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_no_documents_give_no_rows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = token_files.write_token_files(spark.createDataFrame([], SCHEMA), path, 2)

@@ -34,7 +34,7 @@ SCORE_UNIT = 2_000_000
 TOP = 2000
 UNKNOWN = "und"
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 3 << 20
 TILE_BITS = 9
 HEAD_TILES = 64
 SLOT_BITS = 26

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,6 +39,7 @@ _HEAD = "<4sIQQQ"  # magic, task, file of the task, tokens, bytes of the index
 _HEAD_BYTES = struct.calcsize(_HEAD)
 _LEVEL = "<Q"  # ids on a level
 _TEXTS_AT_ONCE = 1 << 20
+_WORDS_KEPT = 300_000
 
 
 class AddressableIds:
@@ -103,15 +105,59 @@ class AddressableIds:
         return int(self.take(np.array([place]))[0])
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
+class _ByWords:
+    """A byte-level tokenizer of the library that encodes each distinct word once.
+
+    The tokenizer never joins a space that a character follows to what stands before it, so texts can be cut there. Texts
+    that name a special token, which also changes how the space around it is read, are encoded as a whole.
+    """
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    cut = re.compile(r" (?=\S)").split
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_file(path)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str | tuple[str] | None, int] = {}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
+        """The ids of each text and ``end_id``."""
+        if len(self.numbers) > _WORDS_KEPT:
+            self._forget()
+        numbers, words, last = self.numbers, [], []
+        for text in texts:
+            cut = [text] if any(token in text for token in self.special) else self.cut(text)
+            cut[0] = (cut[0],)  # no space before it, so a word of its own kind
+            words += cut
+            last.append(len(words))
+            words.append(None)
+        new = [word for word in dict.fromkeys(words) if word not in numbers]
+        found = [[end_id] if word is None else None for word in new]
+        coded = iter(self.library.encode_batch_fast(
+            [word[0] if isinstance(word, tuple) else " " + word for word in new if word is not None], add_special_tokens=False))
+        found = [ids or next(coded).ids for ids in found]
+        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
+        at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        lengths = self.starts[at + 1] - self.starts[at]
+        ends = np.cumsum(lengths)
+        tokens = self.ids[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1])]
+        return np.split(tokens, ends[last[:-1]])
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> _ByWords:
+    return _ByWords(path)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -125,8 +171,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Itera
             while start + len(some) < batch.num_rows and held < _TEXTS_AT_ONCE:
                 some.append(texts[start + len(some)].as_py() or "")
                 held += len(some[-1])
-            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield keys.slice(start, len(some)), [np.array([*encoding.ids, end_id], np.uint32) for encoding in found]
+            yield keys.slice(start, len(some)), tokenizer.encode(some, end_id)
             start += len(some)
 
 
