@@ -45,12 +45,24 @@ def duckdb_rows(folder: str, sql: str) -> list[dict]:
     return [dict(zip(names, row)) for row in cur.fetchall()]
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6) if isinstance(x, float) and isinstance(y, float) else x == y
+               for x, y in zip(a, b))
+
+
+def differences(got: Counter, want: Counter) -> tuple[list[tuple], list[tuple]]:
+    """Rows missing and rows unexpected. Numbers are rounded first, and two rows whose numbers were rounded apart still match."""
+    missing, extra = list((want - got).elements()), list((got - want).elements())
+    for row in list(missing):
+        match = next((other for other in extra if _close(row, other)), None)
+        if match is not None:
+            missing.remove(row)
+            extra.remove(match)
+    return missing, extra
+
+
 def assert_same_bag(spark_df, expected_rows, label=""):
     columns = spark_df.columns
-    got = normalize([r.asDict() for r in spark_df.collect()], columns)
-    want = normalize(expected_rows, columns)
-    if got != want:
-        missing = list((want - got).elements())[:5]
-        extra = list((got - want).elements())[:5]
-        raise AssertionError(f"{label}: {sum((want - got).values())} rows missing, {sum((got - want).values())} "
-                             f"unexpected\nmissing: {missing}\nunexpected: {extra}")
+    missing, extra = differences(normalize([r.asDict() for r in spark_df.collect()], columns), normalize(expected_rows, columns))
+    assert not missing and not extra, (f"{label}: {len(missing)} rows missing, {len(extra)} unexpected\n"
+                                       f"missing: {missing[:5]}\nunexpected: {extra[:5]}")

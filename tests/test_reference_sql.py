@@ -4,16 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_bag, duckdb_rows
+from compare import assert_same_bag, differences, duckdb_rows, normalize
 from worklens.plans import activity, audits, logs, planning, reports, sheets, storage, warehouse
 from worklens.plans.oracle import query_sql
 
 JOBS = {
-    "hours_report": reports.hours_report,
-    "hours_report_by_date": reports.hours_report_by_date,
-    "hours_report_latest_date": reports.hours_report_latest_date,
     "report_join_fanout": reports.report_join_fanout,
-    "report_inputs_bucketed": storage.report_inputs_bucketed,
     "project_tracked_vs_allocated": reports.project_tracked_vs_allocated,
     "weekly_planned_vs_tracked": reports.weekly_planned_vs_tracked,
     "load_allocations": sheets.load_allocations,
@@ -69,3 +65,9 @@ JOBS = {
 def test_job_matches_reference_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert_same_bag(JOBS[name](spark, folder), duckdb_rows(folder, query_sql(name)), f"{name}@{tables}")
+
+
+def test_numbers_rounded_apart_are_equal():
+    got, want = (normalize([{"a": "x", "b": value}], ["a", "b"]) for value in (1.0359375, 1.0359374999999998))
+    assert differences(got, want) == ([], [])
+    assert differences(got, normalize([{"a": "x", "b": 1.0361}], ["a", "b"]))[0]

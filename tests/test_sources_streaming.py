@@ -19,6 +19,7 @@ from worklens.plans.storage import EMBEDDED_READ_OPTIONS, embedded_database_url
 from worklens.sources.jdbc import append_jdbc, read_jdbc
 from worklens.sources.logs import read_logs
 from worklens.sources.sheets import read_sheet
+from worklens.sources.versions import read_stored
 from worklens.streaming.ingest import ingest_new
 from worklens.streaming.logs import running_log_counts
 
@@ -247,9 +248,26 @@ def test_table_helpers(spark, scratch):
     assert read_table(spark, name).count() == 4
     view = materialize(df, fresh_table_name("view"), "view")
     assert view.count() == 2
-    assert materialize(df, fresh_table_name("dim"), "table", path=f"{scratch}/dim").count() == 2
-    replaced = materialize(df.where("id = 1"), fresh_table_name("dim"), "table", path=f"{scratch}/dim")
-    assert replaced.count() == 1
+    first = materialize(df, "dim", place=scratch)
+    assert materialize(df.where("id = 1"), "dim", place=scratch).count() == 1
+    assert read_stored(spark, scratch, "dim").count() == spark.table("dim").count() == 1
+    assert first.count() == 2  # a reader of the old version keeps it
+
+
+def test_versions_change_whole_tables_and_parts_in_one_step(spark, scratch):
+    from worklens.sources.versions import parts_of, publish, write_rows
+
+    def rows(*values):
+        return spark.createDataFrame(values, "id int, month string")
+
+    publish(spark, scratch, [write_rows(rows((1, "a"), (2, "b"), (3, "b")), scratch, "t", "month")])
+    change = [write_rows(rows((4, "b")), scratch, "t", "month", {"a", "b"}), write_rows(rows((5, "c")), scratch, "u")]
+    assert {r.id for r in read_stored(spark, scratch, "t").collect()} == {1, 2, 3} and not parts_of(spark, scratch, "u")
+    publish(spark, scratch, change)
+    assert [r.id for r in read_stored(spark, scratch, "t").collect()] == [4] and parts_of(spark, scratch, "t") == {"b"}
+    assert read_stored(spark, scratch, "t", {"a"}).count() == 0 and read_stored(spark, scratch, "u").count() == 1
+    with pytest.raises(LookupError):
+        read_stored(spark, scratch, "v")
 
 
 def test_read_sheet_quoted_empty_field_is_null(spark, scratch):

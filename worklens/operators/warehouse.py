@@ -166,14 +166,15 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str, keys: l
     return df.join(right, df[left_key] == right["__lookup_key"], "left").drop("__lookup_key")
 
 
-def fact_project_activity(entries: DataFrame, allocations: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_project_activity(entries: DataFrame, allocations: DataFrame, calendar: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Staged time entries looked up against every dimension.
 
     Each entry gives one row per team-member row of its name (so a person with
     k roles counts hours k times), a composite ``activity_id`` over the date,
     client, project, task, role and member keys (NULLs skipped), and a billable
     flag that is true only when the entry's is. Rows are made distinct last,
-    so entries differing only in unmatched values merge.
+    so entries differing only in unmatched values merge. ``also`` names columns of
+    the entries to keep besides.
     """
     date_keys = calendar.select("date", "date_id")
     clients = dim_client(allocations)
@@ -196,5 +197,5 @@ def fact_project_activity(entries: DataFrame, allocations: DataFrame, calendar:
         composite_key("date_id", "client_id", "project_id", "task_id", "role_id", "team_member_id").alias("activity_id"),
         "team_member_id", "project_id", "role_id", "client_id", "task_id", "date_id", "hours",
         flag_or_false("billable").alias("billable"),
-        "note",
+        "note", *also,
     ).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from worklens.operators import logs as ops
 from worklens.operators.ordered import running_count
 from worklens.operators.templates import message_template
-from worklens.session import fresh_location, fresh_table_name
+from worklens.session import fresh_location
 from worklens.sources.tables import materialize, read_raw, spread_coarse, stored
 
 
@@ -79,8 +79,7 @@ def log_bad_timestamps(spark: SparkSession, root: str) -> DataFrame:
 def log_malformed_lines(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Quarantine: lines of .log files that the parser rejects, stored as a table."""
     rejected = ops.malformed_lines(log_lines(spark, root)).select("path", "line_no", "value")
-    path = location or fresh_location(spark, "log-quarantine")
-    return materialize(rejected, fresh_table_name("log_quarantine"), "table", path=path)
+    return materialize(rejected, "log_quarantine", "table", location)
 
 
 def build_log_tables(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

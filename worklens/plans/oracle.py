@@ -5,8 +5,7 @@ Each query's SQL lives in ``sql/<query>.sql`` and reads the raw tables
 views of those names. Shared steps (the sheet cleaning, the log parse) are
 common table expressions in ``sql/cleaned_sheets.sql`` and
 ``sql/parsed_logs.sql``, prefixed to a query's SQL when it refers to them.
-The statements describe results, not plans: the report, for example, is the
-plain many-to-many join that the Spark job avoids.
+The statements describe results, not plans.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ SHARED = {
 
 # Queries whose result equals another query's statement.
 SAME_AS = {
-    "report_inputs_bucketed": "hours_report",
     "read_landing_jdbc": "load_allocations",
     "ingest_allocations_incremental": "load_allocations",
     "ingest_time_entries_incremental": "load_time_entries",

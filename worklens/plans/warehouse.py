@@ -14,13 +14,13 @@ from worklens.functions.keys import surrogate_key
 from worklens.operators import quality, warehouse
 from worklens.plans.sheets import (cleaned_allocations, cleaned_time_entries, raw_allocations, raw_time_entries,
                                    staged_allocations, staged_time_entries)
-from worklens.session import checkpoint_root, fresh_location, fresh_table_name
+from worklens.session import checkpoint_root, fresh_location, warehouse_location
 from worklens.sources.tables import materialize, stored
+from worklens.sources.versions import publish, read_stored, write_rows
 
 
 def _store(df: DataFrame, label: str, location: str | None) -> DataFrame:
-    base = location or fresh_location(SparkSession.getActiveSession() or df.sparkSession, "warehouse")
-    return materialize(df, fresh_table_name(label), "table", path=f"{base}/{label}")
+    return materialize(df, label, "table", location)
 
 
 def dim_client(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -152,12 +152,17 @@ def _tables(entries: DataFrame, allocations: DataFrame, calendar: DataFrame) ->
 
 
 def _store_tables(tables: dict[str, Callable[[], DataFrame]], base: str) -> dict[str, DataFrame]:
-    """Store all tables below ``base`` and register each under its name. They are
-    independent, so small dimensions overlap with the fact instead of queueing behind it."""
+    """Store all tables at ``base``, replace their earlier versions in one step and register each under its name.
+    They are independent, so small dimensions overlap with the fact instead of queueing behind it."""
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        jobs = {name: pool.submit(lambda name, make: materialize(make(), name, "table", path=f"{base}/{name}"), name, make)
-                for name, make in tables.items()}
-        return {name: job.result() for name, job in jobs.items()}
+        jobs = [pool.submit(lambda name, make: write_rows(make(), base, name), name, make) for name, make in tables.items()]
+        changes = [job.result() for job in jobs]
+    spark = SparkSession.active()
+    publish(spark, base, changes)
+    found = {name: read_stored(spark, base, name) for name in tables}
+    for name, rows in found.items():
+        rows.createOrReplaceTempView(name)
+    return found
 
 
 def build_warehouse(spark: SparkSession, root: str, location: str | None = None,
@@ -173,7 +178,7 @@ def build_warehouse(spark: SparkSession, root: str, location: str | None = None,
     count (NULL when skipped).
     """
     checkpoint_root(spark)
-    base = location or fresh_location(spark, "warehouse")
+    base = location or warehouse_location(spark)
     staged_entries = warehouse.stage_time_entries(entries) if entries is not None else staged_time_entries(spark, root)
     staged_allocs = (warehouse.stage_allocations(allocations) if allocations is not None
                      else staged_allocations(spark, root))

@@ -59,6 +59,11 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/worklens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def warehouse_location(spark: SparkSession) -> str:
+    """Where stored tables are kept under lasting names, unless a job is given another place."""
+    return f"{checkpoint_root(spark)}/worklens/warehouse"
+
+
 def fresh_table_name(label: str) -> str:
     """A catalog table name no earlier run has used."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

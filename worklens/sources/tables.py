@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.operators.fences import fence
-from worklens.session import fresh_location
+from worklens.session import fresh_location, warehouse_location
+from worklens.sources.versions import replace_table
 
 
 def spread_coarse(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -79,28 +80,20 @@ def append_path(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, kind: str = "table", place: str | None = None) -> DataFrame:
     """Expose a result as a stored table (replacing any earlier version) or as a view.
 
-    ``kind="table"`` stores the rows: at ``path`` when given (Parquet,
-    overwritten, and registered under ``name`` as a view of the stored files),
-    otherwise as the catalog table ``name``. It returns the stored table read
-    back. ``kind="view"`` registers a temporary view and stores nothing.
+    ``kind="table"`` stores the rows as the table ``name`` of ``place``, by default the
+    session's warehouse, in one step: other sessions read the old rows or the new ones
+    with ``read_stored``, never a part of them. In this session ``name`` is a view of the
+    new rows. ``kind="view"`` registers a temporary view and stores nothing.
     """
-    spark = df.sparkSession
-    if kind == "view":
-        df.createOrReplaceTempView(name)
-        return spark.table(name)
-    if kind != "table":
+    if kind not in ("table", "view"):
         raise ValueError(f"unknown materialization {kind!r}")
-    if path is None:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
-        spark.catalog.refreshTable(name)
-        return spark.table(name)
-    df.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    if kind == "table":
+        df = replace_table(df, place or warehouse_location(df.sparkSession), name)
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name) if kind == "view" else df
 
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:

@@ -52,9 +52,10 @@ def _writer(spark: SparkSession, source: str, columns: list[str], clean: Callabl
 
 
 def ingest_new(spark: SparkSession, source: str, sheet: str, landing: str, checkpoint: str,
-               glob: str = "*.csv", max_files_per_trigger: int = 64) -> DataFrame:
+               glob: str = "*.csv", max_files_per_trigger: int = 64, with_batch: bool = False) -> DataFrame:
     """Clean and append the ``sheet`` files ('allocations' or 'time_entries') that
-    landed below ``source`` since the last run; returns the landing table.
+    landed below ``source`` since the last run; returns the landing table, if asked
+    with the ``batch`` that brought each row.
 
     Runs until every available file is processed, then stops
     (``availableNow``), so it can be scheduled like a batch job.
@@ -64,7 +65,12 @@ def ingest_new(spark: SparkSession, source: str, sheet: str, landing: str, check
     query = (landed_files(spark, source, glob, max_files_per_trigger).writeStream.foreachBatch(writer)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_landing(spark, landing, out_cols)
+    return read_landing(spark, landing, [*out_cols, "batch"] if with_batch else out_cols)
+
+
+def landed_batches(landing: DataFrame) -> set[str]:
+    """The batches of a landing table, by which it is partitioned."""
+    return {row[0] for row in landing.select("batch").distinct().collect()}
 
 
 def read_landing(spark: SparkSession, landing: str, cols: list[str]) -> DataFrame:

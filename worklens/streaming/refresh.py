@@ -1,29 +1,31 @@
-"""The scheduled daily refresh: ingest newly landed sheets, then rebuild the warehouse."""
+"""The scheduled daily refresh: ingest newly landed sheets, then bring the warehouse up to date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.plans.warehouse import build_warehouse
-from worklens.streaming.ingest import ingest_new
+from worklens.plans.refresh import loaded, refresh_warehouse
+from worklens.streaming.ingest import ingest_new, landed_batches
 
 
 def daily_sheet_refresh(spark: SparkSession, allocation_source: str, entry_source: str, state: str,
                         warehouse: str) -> DataFrame:
-    """Ingest new allocation and time-entry files, then build the warehouse.
+    """Ingest new allocation and time-entry files, then refresh the warehouse with them.
 
     ``state`` holds the landing tables and the ingestion checkpoints; reusing
-    it across runs makes each run pick up only newly landed files. The build
-    starts only after both ingests have committed, and a run with no new file
-    appends nothing, so the rebuilt tables come out the same. Returns the
-    build's status row per table.
+    it across runs makes each run pick up only newly landed files. The refresh
+    starts only after both ingests have committed, and reads the batches that the
+    warehouse doesn't hold yet, so a run with no new file changes no table. Returns
+    a status row per table.
     """
-    allocations = ingest_new(spark, allocation_source, "allocations", f"{state}/landing/allocations",
-                             f"{state}/checkpoints/allocations")
-    entries = ingest_new(spark, entry_source, "time_entries", f"{state}/landing/time_entries",
-                         f"{state}/checkpoints/time_entries")
-    return build_warehouse(spark, None, location=warehouse, entries=entries, allocations=allocations)
+    held, new, names = loaded(spark, warehouse), [], []
+    for sheet, source in (("allocations", allocation_source), ("time_entries", entry_source)):
+        landing = ingest_new(spark, source, sheet, f"{state}/landing/{sheet}", f"{state}/checkpoints/{sheet}", with_batch=True)
+        batches = landed_batches(landing) - held
+        new.append(landing.where(F.col("batch").isin(*batches)) if batches else landing.limit(0))
+        names.append(batches)
+    return refresh_warehouse(spark, warehouse, new[1], new[0], names[1], names[0])
 
 
 def load_both_sheets(spark: SparkSession, allocation_source: str, entry_source: str, state: str) -> DataFrame:
