@@ -134,3 +134,31 @@ def test_records_of_many_megabytes_stay_valid_members():
     payload = random.Random(1).randbytes(17 << 20)
     data = warc.record_bytes(1, "u", payload, "d", None, "1970-01-01T00:00:00Z")
     assert data[-1] == 0 and payload in gzip.decompress(data)
+
+
+def test_vectors_that_share_an_id_are_vectors_of_their_own(spark):
+    table = vectors(spark, [(7, [1.0, 0.0]), (7, [0.0, 1.0]), (9, [2.0, 0.01]), (5, []), (8, [-3.0, -3.0])])
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in vector_neardup.near_duplicate_vectors(table).collect())
+    assert got == [(5, 0, 5), (7, 0, 7), (7, 1, 7), (8, 0, 8), (9, 1, 7)]
+    best = inner_products.top_inner_products(table, F.col("vec_id") == 7, k=2, scale=1).collect()
+    # Each has the other as a candidate, and the empty vector scores 0.
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in best) == [(7, 1, 5, 0), (7, 1, 9, 2), (7, 2, 5, 0), (7, 2, 7, 0)]
+
+
+def test_pages_without_an_id_refer_to_equal_ones(spark):
+    rows = [(5, "u", "é" * 60), (None, "u", "é" * 60), (None, "u", "x" * 200), (None, "u", "x" * 200), (6, "u", "y" * 200), (6, "u", "y" * 200)]
+    path = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = [(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in warc.read_archives(spark, path).collect()]
+    assert sorted(got, key=str) == sorted([(5, "response", None, 120), (None, "revisit", 5, 120), *[(None, "response", None, 200)] * 2,
+                                           *[(6, "response", None, 200)] * 2], key=str)
+
+
+def test_the_shape_of_a_word_covers_all_of_it():
+    assert quality._shape("a" * 64 + "!!!!") != quality._shape("a" * 64)
+
+
+def test_long_texts_take_part_in_training(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng, lang, 12_000), lang) for i, lang in enumerate(["de", "fr"] * 6)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(language_id.train_language_model(table).languages) >= {"de", "fr"}

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.llm.samples import best_temperature, sampled
+from worklens.llm.samples import best_temperature, piece_of, sampled
 
 UNKNOWN = "und"
 SAMPLE_ROWS = 2000
@@ -117,10 +117,11 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
                          size: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit a model on about ``size`` rows of ``labelled`` that have a text and a language.
 
-    Texts over ``SAMPLE_CHARS`` characters are not drawn, which bounds the sample.
+    Of a text over ``SAMPLE_CHARS`` characters a piece of that length takes part, from a
+    place that its id decides.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) <= SAMPLE_CHARS))
-    rows = sampled(usable, id_col, size).select(text_col, lang_col).toArrow()
+    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    rows = sampled(usable, id_col, size).select(piece_of(F.col(text_col), F.col(id_col), SAMPLE_CHARS), lang_col).toArrow()
     return fit_languages(rows.column(0).to_pylist(), rows.column(1).to_pylist())
 
 

@@ -113,7 +113,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sized = docs.select(
         F.struct("*").alias("row"), word_count(F.col(text_col)).alias("size"),
         F.col(source_col).isNull().alias("no_source"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source_name"),
-        F.xxhash64(F.col(id_col)).alias("place"), F.pmod(F.xxhash64(F.lit(7), F.col(id_col)), F.lit(SALTS)).alias("salt"))
+        F.xxhash64(id_col, text_col).alias("place"), F.pmod(F.xxhash64(F.lit(7), F.col(id_col), F.col(text_col)), F.lit(SALTS)).alias("salt"))
     salted = stored(sized.groupBy(*_SOURCE, "size", "salt").agg(F.count(F.lit(1)).alias("n")), "size-counts")
     bins = salted.groupBy(*_SOURCE, "size").agg(F.sum("n").alias("n"))
     sizes = bins.groupBy(*_SOURCE).agg(F.sum(F.col("n") * F.col("size")).alias("source_size"), F.sum("n").alias("docs"))

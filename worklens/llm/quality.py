@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worklens.llm.samples import best_temperature, sampled
+from worklens.llm.samples import best_temperature, piece_of, sampled
 
 SAMPLE_ROWS = 3000
 SAMPLE_CHARS = 50_000
@@ -41,7 +41,7 @@ def _letter_class(c: str) -> str:
 
 def _shape(word: str) -> str:
     """Runs of capitals, other letters and digits become one sign each; up to three equal other signs stay."""
-    runs = ((c, sum(1 for _ in run)) for c, run in groupby(map(_letter_class, word[:64])))
+    runs = ((c, sum(1 for _ in run)) for c, run in groupby(map(_letter_class, word)))
     return "".join(c if c in "Aa0" else c * min(n, 3) for c, n in runs)
 
 
@@ -147,11 +147,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
                         label_col: str = "quality", size: int = SAMPLE_ROWS) -> QualityModel:
     """Fit a model on about ``size`` rows of ``labels`` and their texts in ``docs``.
 
-    Labels other than 0 and 1 are left out, and so are texts over ``SAMPLE_CHARS``
-    characters, which bounds the sample.
+    Labels other than 0 and 1 are left out. Of a text over ``SAMPLE_CHARS`` characters
+    a piece of that length takes part, from a place that its id decides.
     """
     chosen = sampled(labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label")), id_col, size)
-    rows = docs.where(F.length(text_col) <= SAMPLE_CHARS).select(id_col, F.col(text_col).alias("sample_text")).join(
+    rows = docs.select(id_col, piece_of(F.col(text_col), F.col(id_col), SAMPLE_CHARS).alias("sample_text")).join(
         chosen, id_col).select(id_col, "sample_text", "label").toArrow().sort_by([(id_col, "ascending")])
     return fit_quality(rows.column(1).to_pylist(), rows.column(2).to_pylist())
 

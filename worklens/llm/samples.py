@@ -17,6 +17,12 @@ def sampled(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(F.lit(11), F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def piece_of(text: Column, key: Column, size: int) -> Column:
+    """The text, or ``size`` characters of a longer one, from a place that ``key`` decides."""
+    start = F.pmod(F.xxhash64(F.lit(12), key), F.greatest(F.length(text) - size, F.lit(0)) + 1).cast("int") + 1
+    return F.when(F.length(text) > size, F.substring(text, start, F.lit(size))).otherwise(text)
+
+
 def held_out(key: Column, folds: int, left_out: int) -> Column:
     """If a row is kept from training: its fold is ``left_out``, or it has no key."""
     return F.coalesce(fold(key, folds) == left_out, F.lit(True))

@@ -149,11 +149,13 @@ def near_duplicate_vectors(items: DataFrame, id_col: str = "vec_id", vector_col:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blobs = [np.asarray(v, kind).tobytes() for v in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(blobs, pa.binary()), batch.column(2)], ["id", "vector", "copies"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(blobs, pa.binary()), *batch.columns[2:]], ["least", "vector", "copies", "same"])
 
     alike = items.where(takes_part).groupBy(content_key(vector).alias("same")).agg(
-        F.min(id_col).cast("long").alias("id"), F.first(vector).alias("v"), F.count(F.lit(1)).alias("copies"))
-    classes = stored(alike.select("id", "v", "copies").mapInArrow(packed, "id long, vector binary, copies long"), "vectors")
+        F.min(id_col).cast("long").alias("least"), F.first(vector).alias("v"), F.count(F.lit(1)).alias("copies"))
+    # Equal vectors are compared once, under a number of their own, because ids may repeat.
+    classes = stored(alike.select("least", "v", "copies", "same").mapInArrow(
+        packed, "least long, vector binary, copies long, same struct<a: long, b: long>").withColumn("id", F.monotonically_increasing_id()), "vectors")
     total = classes.count()
     sample = [row.vector for row in classes.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").collect()]
     width = (classes.agg(F.max(F.octet_length("vector"))).first()[0] or 8) // np.dtype(kind).itemsize
@@ -171,7 +173,7 @@ def near_duplicate_vectors(items: DataFrame, id_col: str = "vec_id", vector_col:
                 keys = signs.reshape(len(signs), tables, bits) @ weights
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))], ["id", "vector", "copies", "keys"])
 
-    coded = stored(classes.mapInArrow(encoded, "id long, vector binary, copies long, keys array<long>"), "vector-codes")
+    coded = stored(classes.select("id", "vector", "copies").mapInArrow(encoded, "id long, vector binary, copies long, keys array<long>"), "vector-codes")
     places = coded.select("id", F.xxhash64("vector").alias("mark"), F.octet_length("vector").alias("length"), F.posexplode("keys").alias("table", "key"))
     shared = places.groupBy("length", "table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
@@ -193,9 +195,9 @@ def near_duplicate_vectors(items: DataFrame, id_col: str = "vec_id", vector_col:
     links = stored(groups.mapInArrow(compared, "id long, links long, reached long"), "vector-links")
     components = connected_components(links, "id", "reached").select(F.col("vertex").alias("id"), "component")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    classed = keyed.where("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    named = classed.join(counts, "id", "left").join(components, "id", "left").select(
-        "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    joined = classes.join(counts, "id", "left").join(components, "id", "left").select(
+        "same", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    named = joined.join(joined.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("same", "n_links", "component_id")
     return keyed.join(named, "same", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),

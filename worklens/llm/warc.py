@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.llm.rows import content_key
+from worklens.llm.work import spread_work
 from worklens.session import fresh_location
 from worklens.sources.sheets import arrow_uri
 
@@ -66,15 +67,16 @@ def write_archives(pages: DataFrame, path: str | None = None, id_col: str = "pag
     """Write a record per row of ``pages`` and return the archives' folder (``path``, or a fresh one in the shared storage).
 
     Of rows with equal payloads of at least ``least_shared`` bytes, the one with the
-    smallest id is the response. Null payloads are stored as empty ones. Rows equal in
-    id and payload are all responses.
+    smallest id is the response, and the others refer to it, rows without an id too.
+    Where none has an id, all are responses, as are rows that share the smallest id.
+    Null payloads are stored as empty ones.
     """
     path = path or fresh_location(pages.sparkSession, "warc")
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     full = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     full = full.withColumn("key", content_key(F.col("id"), F.col("digest")))
     long = full.where(F.octet_length("payload") >= least_shared).select("id", "digest", "key")
-    first = long.groupBy("digest").agg(F.min("id").alias("refers_to"), F.max("id").alias("last")).where("last > refers_to")
+    first = long.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1 AND refers_to IS NOT NULL")
     again = long.join(first, "digest").where(F.coalesce(F.col("id") != F.col("refers_to"), F.lit(True))).select("key", "refers_to").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +186,5 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    # Ranges are few bytes and much work: a set number of partitions keeps Spark from merging them.
-    read = ranges.repartition(max(ranges.count(), 1)).mapInArrow(run, schema)
+    read = spread_work(ranges).mapInArrow(run, schema)
     return read if with_payload else read.drop("payload")
