@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from worklens.functions.text import MISSING_TOKENS, null_if_missing, strip
 from worklens.operators.cleaning import normalize_header
+from worklens.sources.records import csv_records
 from worklens.sources.tables import stored
 
 CSV_OPTIONS = {
@@ -35,6 +36,27 @@ def _reader(spark: SparkSession, glob: str, multi_line: bool):
     return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
 
 
+def _bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as ``128MB``."""
+    number, unit = re.fullmatch(r"(\d+)\s*([bkmgt]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * max("bkmgt".find(unit), 0) if unit else int(number)
+
+
+def _cells(spark: SparkSession, paths: str | list[str], schema: StructType, glob: str = "*", multi_line: bool = True) -> DataFrame:
+    """The files' data rows as text columns, with their ``path``.
+
+    Spark reads a file with line breaks in its fields as a whole. Where a file is larger than
+    one task should read, its records are found first and then parsed by many tasks.
+    """
+    if multi_line:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(paths)
+        if files.where(F.col("length") > _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))).select("path").head(1):
+            cells = F.from_csv("record", ", ".join(f"{name} string" for name in schema.names), CSV_OPTIONS)
+            return csv_records(spark, paths, glob).select("path", cells.alias("cells")).select("path", "cells.*")
+    data = _reader(spark, glob, multi_line).option("header", "true").option("enforceSchema", "true").schema(schema).csv(paths)
+    return data.select(F.col("_metadata.file_path").alias("path"), "*")
+
+
 def relative_path(file_path: Column, root: str) -> Column:
     """The part of a scanned file's path below ``root``, with percent-encoded characters decoded."""
     file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
@@ -121,8 +143,8 @@ def read_sheet(spark: SparkSession, root: str, glob: str = "*.csv", multi_line:
     padding, quotes and line breaks included. Raises ``ValueError`` when two
     files order their (normalized) headers differently.
 
-    ``multi_line`` allows quoted fields to span lines; it reads each file in
-    one task, so switch it off for very large files without embedded breaks.
+    ``multi_line`` allows quoted fields to span lines. Large files are then read
+    twice, once to find where their records start.
     """
     layouts = [r["header"] for r in sheet_headers(spark, root, glob, multi_line)
                .select("header").distinct().limit(2).collect()]
@@ -131,12 +153,10 @@ def read_sheet(spark: SparkSession, root: str, glob: str = "*.csv", multi_line:
     if len(layouts) > 1:
         raise ValueError(f"sheet files order their headers differently: {layouts[0]} vs {layouts[1]}")
     names = [normalize_header(n) for n in layouts[0]]
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    data = (_reader(spark, glob, multi_line).option("header", "true").option("enforceSchema", "true")
-            .schema(schema).csv(root))
-    return data.select(
-        relative_path(F.col("_metadata.file_path"), root).alias(file_col),
-        *[null_if_missing(F.col(n), tokens).alias(n) for n in names],
+    schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+    return _cells(spark, root, schema, glob, multi_line).select(
+        relative_path(F.col("path"), root).alias(file_col),
+        *[null_if_missing(F.col(c), tokens).alias(n) for c, n in zip(schema.names, names)],
     )
 
 
@@ -157,8 +177,7 @@ def read_sheets_by_name(spark: SparkSession, paths: list[str], root: str, column
     headers = stored(headers.select(relative_path(F.col("path"), root).alias("path"), "header"), "sheet-headers")
     width = headers.agg(F.max(F.size("header"))).first()[0] or 1
     schema = StructType([StructField(f"c{i}", StringType(), True) for i in range(width)])
-    rows = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("header", "true").schema(schema).csv(paths)
-    cells = rows.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), F.array(*schema.names).alias("cells"))
+    cells = _cells(spark, paths, schema).select(relative_path(F.col("path"), root).alias("path"), F.array(*schema.names).alias("cells"))
     named = cells.join(headers, "path")
     return named.select(F.col("path").alias(file_col), *[
         null_if_missing(F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1), tokens).alias(name) for name in columns])
