@@ -145,6 +145,31 @@ def log_error_traces(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# A class name of two parts or more at the start of a line, as stack traces write exceptions.
+EXCEPTION_LINE = r"^(?:Caused by: )?([A-Za-z_$][A-Za-z0-9_$]*(?:\.[A-Za-z_$][A-Za-z0-9_$]*)+)(?::|\z)"
+
+
+def log_exception_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The exceptions behind the stack traces after parsed lines, by component: how many traces, on how many applications and hosts, and when.
+
+    A trace counts for its root cause, the class in its last exception line. Traces are
+    found by a running count, as in ``log_error_traces``, and reduced to one row each
+    before files are looked up.
+    """
+    boundary = F.col("__matched") | (F.length("value") == 0)
+    found = F.regexp_extract("value", EXCEPTION_LINE, 1)
+    lines = stored(ops.with_log_fields(log_lines(spark, root)).select(
+        "path", "line_no", F.when(~boundary & (found != ""), found).alias("exception"), F.when(F.col("__matched"), F.struct("component", "ts")).alias("before"),
+        boundary.alias("__boundary")), "trace-lines")
+    traces = running_count(lines, "path", "line_no", F.col("__boundary"), "__segment").groupBy("path", "__segment").agg(
+        F.max_by("exception", F.when(F.col("exception").isNotNull(), F.col("line_no"))).alias("exception"), F.max("before").alias("before"))
+    per_file = traces.where("exception IS NOT NULL AND before IS NOT NULL").groupBy("exception", "before.component", "path").agg(
+        F.count(F.lit(1)).alias("traces"), F.min("before.ts").alias("first_ts"), F.max("before.ts").alias("last_ts"))
+    return per_file.join(log_files(spark, root).select("path", "app_id", "host"), "path", "left").groupBy("exception", "component").agg(
+        F.sum("traces").alias("traces"), F.count_distinct("app_id").alias("apps"), F.count_distinct("host").alias("hosts"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
 def log_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per .log file: app and host, line and parsed-line counts, and the time range covered.
 

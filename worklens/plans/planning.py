@@ -72,3 +72,29 @@ def project_overruns(spark: SparkSession, root: str) -> DataFrame:
         F.col("tracked_hours") - F.col("planned_hours") >= 1e-6)
     return over.groupBy(*pair, "planned_hours").agg(
         F.min("date").alias("overrun_date"), F.min_by("tracked_hours", "date").alias("tracked_hours"))
+
+
+# A Monday; days from Monday to Friday are numbered without gaps from here.
+_FIRST_MONDAY = dt.date(1970, 1, 5)
+
+
+def missing_timesheets(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Spans of working days before ``as_of`` for which a person was planned but logged no hours.
+
+    ``as_of`` is the day of the latest time-entry export unless given. Overlapping plans
+    are merged before they are turned into days, so each planned day of a person exists
+    once. Weekends don't break a span.
+    """
+    day = as_of or raw_time_entries(spark, root).agg(utc_date(F.max("landed_at"))).first()[0]
+    plans = staged_allocations(spark, root).where("name IS NOT NULL").groupBy("name", "start_date").agg(F.max("end_date").alias("end_date"))
+    earlier = Window.partitionBy("name").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    begins = plans.withColumn("reached", F.max("end_date").over(earlier)).withColumn("from", F.greatest("start_date", F.date_add("reached", 1)))
+    last = F.least("end_date", F.date_sub(F.lit(day), 1))
+    days = begins.where(F.col("from") <= last).select("name", F.explode(F.sequence("from", last)).alias("date"))
+    number = F.datediff("date", F.lit(_FIRST_MONDAY))
+    working = days.where(F.pmod(number, F.lit(7)) < 5).withColumn("number", F.floor(number / 7) * 5 + F.pmod(number, F.lit(7)))
+    logged = staged_time_entries(spark, root).where("hours > 0").select("name", "date")
+    missing = working.join(logged, ["name", "date"], "left_anti")
+    span = F.col("number") - F.row_number().over(Window.partitionBy("name").orderBy("date"))
+    return missing.withColumn("span", span).groupBy("name", "span").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count(F.lit(1)).alias("missing_days")).drop("span")
