@@ -16,7 +16,7 @@ two phrases share lets a rare one through, which the exact counts remove afterwa
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -34,7 +34,7 @@ SCORE_UNIT = 2_000_000
 TOP = 2000
 UNKNOWN = "und"
 
-PORTION_BYTES = 3 << 20
+PORTION_BYTES = 2 << 20
 TILE_BITS = 9
 HEAD_TILES = 64
 SLOT_BITS = 26
@@ -92,9 +92,10 @@ def _by_frequency(kept: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return places[np.argsort(-counts[places], kind="stable")]
 
 
-def phrase_counts(data: bytes, group: bytes, length: int, bitmaps: list[np.ndarray]) -> tuple[list[bytes], np.ndarray, np.ndarray, int]:
+def phrase_counts(data: bytes, group: bytes, length: int, bitmaps: list[np.ndarray]) -> tuple[Callable[[slice], list[bytes]], np.ndarray, np.ndarray, int]:
     """Phrases of ``length`` words in ``data`` with their counts and places in the bitmap, and the number of all words.
 
+    Phrases are written out on demand, some at a time, since most of them occur just once or twice in a portion.
     ``bitmaps`` holds, for each shorter length, which phrases are frequent in the corpus; phrases with rarer parts are left out.
     """
     numbers: defaultdict[bytes, int] = defaultdict()
@@ -112,7 +113,7 @@ def phrase_counts(data: bytes, group: bytes, length: int, bitmaps: list[np.ndarr
         own = np.fromiter(map(crc32, words), np.uint64, len(words))
         hashes = (own + seed) * _ODD
         if length == 1:
-            return words[2:], counts[2:], _slots(hashes[2:]), int(counts.sum())
+            return words[2:].__getitem__, counts[2:], _slots(hashes[2:]), int(counts.sum())
 
         def renumber(order: np.ndarray, size: int) -> np.ndarray:
             new = np.full(size, -1, np.int64)
@@ -130,8 +131,8 @@ def phrase_counts(data: bytes, group: bytes, length: int, bitmaps: list[np.ndarr
             first, last = keys // max(size, 1), symbols.last[keys % max(size, 1)]
             hashes = (symbols.hashes[first] ^ own[last]) * _ODD + own[last]
             if step == length:
-                texts = [b"%b %b" % (symbols.texts[a], words[b]) for a, b in zip(first.tolist(), last.tolist())]
-                return texts, counts, _slots(hashes), 0
+                return (lambda part: [b"%b %b" % (symbols.texts[a], words[b]) for a, b in zip(first[part].tolist(), last[part].tolist())],
+                        counts, _slots(hashes), 0)
             order = _by_frequency(_frequent(hashes, bitmaps[step - 1]), counts)
             ids = np.full(len(ids), -1, np.int64)
             ids[places] = renumber(order, len(keys))[np.searchsorted(keys, left * size + right)]
@@ -162,13 +163,13 @@ def _counted(texts: DataFrame, length: int, least: int, bitmaps: list) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps = [np.frombuffer(shared.value, np.uint8) for shared in bitmaps]
         for group, data in _portions(batches):
-            phrases, counts, slots, words = phrase_counts(data, group, length, maps)
+            written, counts, slots, words = phrase_counts(data, group, length, maps)
             if words:
                 yield pa.RecordBatch.from_arrays([pa.array([group]), pa.array([None], pa.binary()), pa.array([0], pa.int64()),
                                                   pa.array([words], pa.int64())], ["grp", "phrase", "slot", "n"])
-            for at in range(0, len(phrases), 50_000):
-                part = slice(at, at + 50_000)
-                some = phrases[part]
+            for at in range(0, len(counts), 20_000):
+                part = slice(at, at + 20_000)
+                some = written(part)
                 yield pa.RecordBatch.from_arrays([pa.array([group] * len(some), pa.binary()), pa.array(some, pa.binary()), pa.array(slots[part]),
                                                   pa.array(counts[part].astype(np.int64))], ["grp", "phrase", "slot", "n"])
 
