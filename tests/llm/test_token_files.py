@@ -56,9 +56,9 @@ def test_texts_cut_into_words_give_the_tokens_of_the_library():
     rng = random.Random(7)
     parts = [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1c", "\u2028", "a", "the", "'s", "'", "12", "?!", "é", "漢字", "👍🏽", "<|endoftext|>", "<|", "_"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4000)]
-    tokenizer = token_files._ByWords(path)
+    tokenizer = token_files._ByWords(path, 2)
     for at in range(0, 4000, 500):
-        got = tokenizer.encode(texts[at:at + 500], 2)
+        got = tokenizer.encode(texts[at:at + 500])
         for text, ids in zip(texts[at:at + 500], got, strict=True):
             assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
 

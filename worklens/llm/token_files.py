@@ -18,8 +18,10 @@ import io
 import os
 import re
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ _HEAD = "<4sIQQQ"  # magic, task, file of the task, tokens, bytes of the index
 _HEAD_BYTES = struct.calcsize(_HEAD)
 _LEVEL = "<Q"  # ids on a level
 _TEXTS_AT_ONCE = 1 << 20
-_WORDS_KEPT = 300_000
+_WORDS_KEPT = 1_000_000
 
 
 class AddressableIds:
@@ -114,41 +116,58 @@ class _ByWords:
 
     cut = re.compile(r" (?=\S)").split
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.special = {token.content: i for i, token in self.library.get_added_tokens_decoder().items()}
+        self.end_id = end_id
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str | tuple[str] | None, int] = {}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """The ids of each text and ``end_id``."""
+        # None stands for the end of a text.
+        self.numbers: defaultdict[str | tuple[str] | None, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.numbers[None]
+        self.ids, self.starts = np.array([self.end_id], np.uint32), np.array([0, 1])
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [encoding.ids for encoding in self.library.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        if not self.special or any(token in word for word in words for token in self.special):
+            return self._one_by_one(words)
+        # A special token between two words keeps them apart, and many words at once are quicker than one by one.
+        mark, mark_id = next(iter(self.special.items()))
+        ids = np.array(self.library.encode_batch_fast([mark.join([*words, ""])], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == mark_id)
+        return ids[ids != mark_id], np.diff(ends, prepend=-1) - 1
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, and the end id after them."""
         if len(self.numbers) > _WORDS_KEPT:
             self._forget()
         numbers, words, last = self.numbers, [], []
+        tokens, starts = [self.ids], [self.starts]
         for text in texts:
             cut = [text] if any(token in text for token in self.special) else self.cut(text)
             cut[0] = (cut[0],)  # no space before it, so a word of its own kind
             words += cut
             last.append(len(words))
             words.append(None)
-        new = [word for word in dict.fromkeys(words) if word not in numbers]
-        found = [[end_id] if word is None else None for word in new]
-        coded = iter(self.library.encode_batch_fast(
-            [word[0] if isinstance(word, tuple) else " " + word for word in new if word is not None], add_special_tokens=False))
-        found = [ids or next(coded).ids for ids in found]
-        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
+        known = len(numbers)
         at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        new = [word[0] if isinstance(word, tuple) else " " + word for word in islice(numbers, known, None)]
+        for some in (new[i:i + 1000] for i in range(0, len(new), 1000)):
+            ids, sizes = self._encoded(some)
+            tokens.append(ids)
+            starts.append(starts[-1][-1] + np.cumsum(sizes))
+        self.ids, self.starts = np.concatenate(tokens), np.concatenate(starts)
         lengths = self.starts[at + 1] - self.starts[at]
         ends = np.cumsum(lengths)
         tokens = self.ids[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1])]
@@ -156,13 +175,13 @@ class _ByWords:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> _ByWords:
-    return _ByWords(path)
+def _tokenizer(path: str, end_id: int) -> _ByWords:
+    return _ByWords(path, end_id)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Document ids and the token ids of their texts, some documents at a time."""
-    tokenizer = _tokenizer(path)
+    tokenizer = _tokenizer(path, end_id)
     for batch in batches:
         keys, texts = batch.column(0), batch.column(1)
         start = 0
@@ -171,7 +190,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Itera
             while start + len(some) < batch.num_rows and held < _TEXTS_AT_ONCE:
                 some.append(texts[start + len(some)].as_py() or "")
                 held += len(some[-1])
-            yield keys.slice(start, len(some)), tokenizer.encode(some, end_id)
+            yield keys.slice(start, len(some)), tokenizer.encode(some)
             start += len(some)
 
 
@@ -262,7 +281,9 @@ def read_token_files(spark: SparkSession, path: str, id_type: str = "long") -> D
                 ends = np.cumsum(sizes)
                 for at in range(0, len(sizes), 200):
                     some = slice(at, at + 200)
-                    tokens = [ids.take(np.arange(end - n, end)).astype("<u4").tobytes() for n, end in zip(sizes[some].tolist(), ends[some].tolist())]
+                    first = int(ends[at] - sizes[at])
+                    found = ids.take(np.arange(first, ends[some][-1])).astype("<u4")
+                    tokens = [found[end - n - first:end - first].tobytes() for n, end in zip(sizes[some].tolist(), ends[some].tolist())]
                     yield pa.RecordBatch.from_arrays([index.column("id").slice(at, 200).combine_chunks(), pa.array(start + ends[some] - sizes[some]),
                                                       pa.array(sizes[some]), pa.array(tokens, pa.binary())], ["id", "start", "n_tokens", "tokens"])
 
