@@ -127,6 +127,17 @@ LOGS_A = ["19/04/10 16:05:01 INFO a.B: x", "19/04/10 17:05:01 INFO a.B: y", "\ta
 LOGS_B = ["19/04/10 16:59:59 WARN c.D: z", "19/13/10 16:59:59 WARN c.D: bad date"]
 
 
+def test_a_new_checkpoint_counts_all_files_again(spark, scratch):
+    os.makedirs(f"{local(scratch)}/logs")
+    assert running_log_counts(spark, f"{scratch}/logs", f"{scratch}/counts", f"{scratch}/first").count() == 0
+    for name in ("a", "b"):  # two batches under the first checkpoint, one under the second
+        with open(f"{local(scratch)}/logs/{name}.log", "w") as fh:
+            fh.write("19/03/04 10:00:00 INFO a: x\n")
+        got = running_log_counts(spark, f"{scratch}/logs", f"{scratch}/counts", f"{scratch}/first").collect()
+    again = running_log_counts(spark, f"{scratch}/logs", f"{scratch}/counts", f"{scratch}/second").collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in again] == [("a:", 10, 2)]
+
+
 def test_running_log_counts_equal_batch_counts(spark, scratch):
     source, published, checkpoint = f"{scratch}/logs", f"{scratch}/counts", f"{scratch}/checkpoint"
     base = local(source)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from worklens.operators.logs import log_counts, parse_logs
 from worklens.sources.logs import log_stream
+from worklens.sources.versions import read_stored, replace_table
 
 
 def running_log_counts(spark: SparkSession, source: str, published: str, checkpoint: str,
@@ -19,26 +20,19 @@ def running_log_counts(spark: SparkSession, source: str, published: str, checkpo
 
     The counts are keyed streaming state held in the checkpoint, so a restart
     resumes after the last committed batch of files and never counts a file
-    twice. After each batch the complete, updated counts are published to
-    ``published/batch=<id>`` (a replayed batch replaces its own folder).
-    Returns the latest published counts.
+    twice. After each batch the complete, updated counts replace the table
+    ``log_counts`` at ``published`` in one step. Returns that table, which is
+    empty as long as no file has arrived.
     """
     counts = log_counts(parse_logs(log_stream(spark, source, glob, max_files_per_trigger)), keys)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{published}/batch={batch_id}")
+        replace_table(batch, published, "log_counts")
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_counts(spark, published, keys)
-
-
-def latest_counts(spark: SparkSession, published: str, keys=("component", "hour")) -> DataFrame:
-    """The most recently published counts."""
-    versions = spark.read.parquet(published)
-    latest = versions.select(F.max("batch")).scalar()
-    return versions.where(F.col("batch") == latest).select(*keys, "log_count")
+    return read_stored(spark, published, "log_counts", schema=counts.schema)
 
 
 def watermarked_window_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
