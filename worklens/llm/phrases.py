@@ -64,6 +64,8 @@ def count_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndar
         keys.append((rows + (dense // across << TILE_BITS)) * size + columns + (dense % across << TILE_BITS))
         counts.append(cells[used])
     sparse, numbers = np.unique(left[rest] * size + right[rest], return_counts=True)
+    if not keys:
+        return sparse, numbers
     key, count = np.concatenate([*keys, sparse]), np.concatenate([*counts, numbers])
     order = np.argsort(key, kind="stable")
     return key[order], count[order]
