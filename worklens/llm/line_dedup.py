@@ -3,21 +3,23 @@
 A passage is a run of ``min_words`` words or more, wherever it stands in its lines.
 Each place in a text starts a window of that many words. The steps:
 
-1. hash the short word sequences of a text and take the smallest hash in each window
-   as its fingerprint (winnowing). Two equal windows always have the same fingerprint,
-   and neighbouring windows mostly share one, so a text has few of them;
+1. cut texts into short lines after words whose hash meets a fixed rule, so that equal
+   text is cut alike wherever it stands, and hash the words up to the end of each line.
+   The smallest hash in a window is its fingerprint (winnowing). Two equal windows
+   always have the same fingerprint, and neighbouring windows mostly share one;
 2. join on fingerprints that occur at more than one place. Text that repeats nowhere
    leaves the job here;
-3. compare what is left in spans, which are windows in a row with one fingerprint. A
-   span that equals an earlier one repeats as a whole. Where different spans share a
-   fingerprint, as at the ends of a passage, the first of each content is compared
-   window by window;
+3. extend the matches both ways: a span is all windows around one place that have its
+   fingerprint. A span that equals an earlier one repeats as a whole. Where different
+   spans share a fingerprint, as at the ends of a passage, the first of each content is
+   compared window by window;
 4. merge the windows that have an earlier equal into runs, and cut those words out of
    the texts.
 
 Everything is a grouped minimum, a count or an equi-join on a hash, so a
 passage found in a third of all documents is combined before it is shuffled,
-and its join can be split. No pair of documents is ever formed.
+and its join can be split. No pair of documents is ever formed. Only texts that a
+join concerns are shuffled; tasks tell them by a bitmap of fixed size.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ from worklens.llm.rows import WORD, content_key, word_count
 from worklens.sources.tables import stored
 
 MIN_WORDS = 50
-SEQUENCE_WORDS = 16
+LINE_WORDS = 8  # on average, a power of two
+NEAR_LINES = 6  # looked at on either side of a line, unless more of them share its windows
+FILTER_BITS = 1 << 26
 SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -44,46 +48,67 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
 
 
-def _sliding_least(values: Column, width: int) -> Column:
-    """The least of each ``width`` neighbours, from the least of half as many."""
-    if width == 1:
-        return values
-    half = (width + 1) // 2
-    return _once(_sliding_least(values, half), lambda least: F.transform(
-        F.slice(least, 1, F.size(least) - (width - half)), lambda value, at: F.least(value, F.get(least, at + (width - half)))))
+def _line_ends(words: Column, reach: int, longest: int) -> Column:
+    """Where lines end, each with the hash of the ``reach`` words up to there.
 
+    A line ends after a word whose hash meets the rule, and after each word that ``longest`` words
+    without such a one lead up to. So it takes no more than ``reach`` words to tell that a line ends.
+    """
+    ruled = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: F.get(words, at).bitwiseAND(LINE_WORDS - 1) == 0)
 
-def _sequences(words: Column, length: int) -> Column:
-    """A hash of each ``length`` words in a row, a power of two, from those of half as many."""
-    if length == 1:
-        return words
-    half = length // 2
-    return _once(_sequences(words, half), lambda shorter: F.transform(
-        F.slice(shorter, 1, F.size(shorter) - half), lambda value, at: F.xxhash64(value, F.get(shorter, at + half))))
-
+    def all_ends(ruled: Column) -> Column:
+        def since_last(end: Column, at: Column) -> Column:
+            begin = F.coalesce(F.get(ruled, at - 1), F.lit(-1)) + longest
+            return F.when(begin < end, F.sequence(begin, end)).otherwise(F.array(end))
+        return F.filter(F.flatten(F.transform(ruled, since_last)), lambda end: (end >= reach - 1) & (end < F.size(words)))
 
-def _spans(text: Column, min_words: int) -> Column:
-    """The spans of a text of ``min_words`` words or more: fingerprint, first and last window, a hash of all words,
-    and whether the fingerprint's sequence occurs there ``again``, so that windows of the span may equal each other."""
-    length = min(SEQUENCE_WORDS, 1 << (((min_words + 1) // 2).bit_length() - 1))
-    width = min_words - length + 1
+    return F.transform(_once(F.concat(ruled, F.array(F.size(words))), all_ends), lambda end: F.struct(
+        end.alias("at"), F.xxhash64(F.slice(words, end - reach + 2, reach)).alias("print")))
 
-    def changes(prints: Column) -> Column:
-        found = F.transform(prints, lambda own, at: F.when(
-            (at == 0) | (own != F.get(prints, at - 1)), F.struct(own.alias("print"), at.alias("first"))))
-        end = F.struct(F.lit(0).cast("long").alias("print"), F.size(prints).alias("first"))
-        return F.concat(F.filter(found, lambda change: change.isNotNull()), F.array(end))
 
-    def spans(words: Column, sequences: Column, changed: Column) -> Column:
-        return F.transform(F.slice(changed, 1, F.size(changed) - 1), lambda change, at: _once(
-            F.get(changed, at + 1)["first"] - 1, lambda last: F.struct(
-                change["print"].alias("print"), change["first"].alias("first"), last.alias("last"),
-                F.xxhash64(F.slice(words, change["first"] + 1, last - change["first"] + min_words)).alias("content"),
-                (F.size(F.filter(F.slice(sequences, change["first"] + 1, last - change["first"] + width),
-                                 lambda value: value == change["print"])) > 1).alias("again"))))
+def _spans(text: Column, min_words: int) -> Column:
+    """The spans of a text of ``min_words`` words or more: fingerprint, first and last window, and a hash of all words.
 
-    return _once(_word_hashes(text), lambda words: _once(_sequences(words, length), lambda sequences: _once(
-        _once(_sliding_least(sequences, width), changes), lambda changed: spans(words, sequences, changed))))
+    The fingerprint of a window is the smallest hash of the lines that end in it, the first of equal ones. Equal windows
+    thus have it at the same place, and no two windows of a span are equal.
+    """
+    reach = min_words // 2 + 1
+    longest = min_words - reach + 1
+
+    def spans(words: Column, lines: Column) -> Column:
+        def span(own: Column, at: Column) -> Column:
+            shares = own["at"] - (min_words - reach)
+            before = F.when(F.get(lines, at - NEAR_LINES)["at"] >= shares, min_words).otherwise(NEAR_LINES)
+            after = F.when(F.get(lines, at + NEAR_LINES)["at"] <= own["at"] + (min_words - reach), min_words).otherwise(NEAR_LINES)
+            first = F.aggregate(
+                F.slice(lines, F.greatest(at - before, F.lit(0)) + 1, F.least(at, before)), F.greatest(own["at"] - min_words + 1, F.lit(0)),
+                lambda least, line: F.when(line["print"] <= own["print"], F.greatest(least, line["at"] - reach + 2)).otherwise(least))
+            last = F.aggregate(
+                F.slice(lines, at + 2, after), F.least(own["at"] - reach + 1, F.size(words) - min_words),
+                lambda most, line: F.when(line["print"] < own["print"], F.least(most, line["at"] - min_words)).otherwise(most))
+            return F.struct(own["print"].alias("print"), first.alias("first"), last.alias("last"))
+
+        found = F.filter(F.transform(lines, span), lambda span: span["first"] <= span["last"])
+        return F.transform(found, lambda span: F.struct(
+            span["print"].alias("print"), span["first"].alias("first"), span["last"].alias("last"),
+            F.xxhash64(F.slice(words, span["first"] + 1, span["last"] - span["first"] + min_words)).alias("content")))
+
+    return _once(_word_hashes(text), lambda words: F.when(F.size(words) >= min_words, _once(
+        _line_ends(words, reach, longest), lambda lines: spans(words, lines))))
+
+
+def _may_be_in(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``docs`` with ``listed``: false only if the row's ``doc`` isn't in the other table.
+
+    The bitmap behind it has ``FILTER_BITS`` bits, however many documents there are.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS)) + 1
+    bitmap = listed.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bit = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << n) for n in range(8)]), (bit % 8).cast("int") + 1)) != 0
+    found = docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "bucket", "left")
+    return found.select(*docs.columns, F.coalesce(is_set, F.lit(False)).alias("listed"))
 
 
 def _repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
@@ -91,21 +116,22 @@ def _repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
     place, mark = F.struct("order", "doc", "first"), F.xxhash64("doc", "first")
     several = F.min(mark) != F.max(mark)
     spans = stored(docs.select("doc", "order", F.explode(_spans(F.col("text"), min_words)).alias("span")).select("doc", "order", "span.*"), "passage-spans")
-    shared = spans.groupBy("print").agg((several | F.max("again")).alias("several")).where("several").select("print")
-    contents = stored(spans.join(shared, "print", "left_semi").groupBy("print", "content").agg(
-        F.min(place).alias("low"), F.max(F.col("last") - F.col("first")).alias("more"), several.alias("several"), F.max("again").alias("again")), "passage-contents")
+    shared = spans.groupBy("print").agg(several.alias("several")).where("several").select("print")
+    spans = stored(spans.join(shared, "print", "left_semi"), "passage-shared")
+    contents = stored(spans.groupBy("print", "content").agg(
+        F.min(place).alias("low"), F.max(F.col("last") - F.col("first")).alias("more"), several.alias("several")), "passage-contents")
     whole = spans.join(contents.where("several").select("print", "content", "low"), ["print", "content"]).where(place > F.col("low"))
 
-    differing = contents.groupBy("print").agg(((F.count(F.lit(1)) > 1) | F.max("again")).alias("differ")).where("differ").select("print")
-    asked = contents.join(differing, "print", "left_semi").groupBy(F.col("low.doc").alias("doc")).agg(
-        F.collect_list(F.struct(F.col("low.first").alias("first"), (F.col("low.first") + F.col("more")).alias("last"))).alias("asked"))
-    starts = F.flatten(F.transform("asked", lambda span: F.sequence(span["first"], span["last"])))
-    hashed = _once(_word_hashes(F.col("text")), lambda words: F.transform(starts, lambda at: _once(
-        F.slice(words, at + 1, min_words), lambda window: F.struct(
-            at.alias("first"), F.xxhash64(window).alias("a"), F.xxhash64(F.lit(1), window).alias("b")))))
-    windows = stored(docs.join(asked, "doc").select("doc", "order", F.explode(hashed).alias("window")).select("doc", "order", "window.*"), "passage-windows")
-    originals = windows.groupBy("a", "b").agg(F.min(place).alias("low"), several.alias("several")).where("several").select("a", "b", "low")
-    single = windows.join(originals, ["a", "b"]).where(place > F.col("low"))
+    differing = contents.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print")
+    asked = stored(contents.join(differing, "print", "left_semi").groupBy(F.col("low.doc").alias("doc")).agg(
+        F.collect_list(F.struct("print", F.col("low.first").alias("first"), (F.col("low.first") + F.col("more")).alias("last"))).alias("asked")), "passage-asked")
+    hashed = _once(_word_hashes(F.col("text")), lambda words: F.flatten(F.transform("asked", lambda span: F.transform(
+        F.sequence(span["first"], span["last"]), lambda at: F.struct(
+            span["print"].alias("print"), at.alias("first"), F.xxhash64(F.slice(words, at + 1, min_words)).alias("window"))))))
+    windows = stored(_may_be_in(docs, asked).where("listed").join(asked, "doc").select(
+        "doc", "order", F.explode(hashed).alias("window")).select("doc", "order", "window.*"), "passage-windows")
+    originals = windows.groupBy("print", "window").agg(F.min(place).alias("low"), several.alias("several")).where("several").select("print", "window", "low")
+    single = windows.join(originals, ["print", "window"]).where(place > F.col("low"))
 
     later = whole.select("doc", "first", "last").unionByName(single.select("doc", "first", F.col("first").alias("last")))
     # Only the first span of each content is compared by windows, and only the others repeat as a whole: ranges are disjoint.
@@ -150,10 +176,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
                         content_key(F.col(id_col), F.col(text_col)).alias("doc"))
     text = F.col("row")[text_col]
-    long = keyed.where(word_count(text) >= min_words).select(
+    placed = keyed.select(
         "doc", F.struct(F.col("row")[id_col].isNull().alias("last"), F.col("row")[id_col].alias("id")).alias("order"), text.alias("text"))
-    cut = keyed.join(_repeated_words(long, min_words), "doc", "left").select(
-        "row", F.when(F.col("runs").isNotNull(), _without(text, F.col("runs"))).alias("left"))
+    runs = stored(_repeated_words(placed, min_words), "passage-runs")
+    flagged = _may_be_in(keyed, runs)
+    cut = flagged.where("listed").join(runs, "doc", "left").select(
+        "row", F.when(F.col("runs").isNotNull(), _without(text, F.col("runs"))).alias("left")).unionByName(
+        flagged.where("NOT listed").select("row", F.lit(None).cast("string").alias("left")))
 
     def lines(of: Column) -> Column:
         return F.when(of == "", 0).otherwise(F.regexp_count(of, F.lit("\n")) + 1)
