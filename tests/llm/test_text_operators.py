@@ -44,6 +44,17 @@ def test_repeated_passages_are_those_found_by_trying_all_runs(spark):
     assert {r.doc_id: r.text.split() for r in got.collect()} == without_repeats(rows, 5)
 
 
+@pytest.mark.parametrize("least", [1, 2, 13, 50])
+def test_repeats_of_any_length_are_found_in_varied_and_monotonous_text(spark, least):
+    rng = random.Random(least)
+    words = [f"w{i}" for i in range(300)]
+    parts = [rng.choices(words, k=rng.randint(20, 120)) for _ in range(12)] + [["x"] * 130, ["x", "y"] * 70, words[:3] * 40]
+    rows = [(i, " ".join(word for _ in range(rng.randint(0, 5)) for word in [*rng.choices(words, k=rng.randint(0, 9)), *rng.choice(parts)[rng.randint(0, 30):]]))
+            for i in range(80)]
+    got = line_dedup.remove_repeated_passages(docs(spark, [(i, text, "a") for i, text in rows]), min_words=least)
+    assert {r.doc_id: r.text.split() for r in got.collect()} == without_repeats(rows, least)
+
+
 def test_passages_inside_longer_lines_are_cut(spark):
     passage = " ".join(f"w{i}" for i in range(60))
     rows = [(1, f"first {passage} end\nmore", "a"), (2, f"top\nother  start {passage} other end \n", "a"), (3, f" {passage}\n\nlast", "a"),

@@ -34,7 +34,8 @@ from worklens.sources.tables import stored
 
 MIN_WORDS = 50
 LINE_WORDS = 8  # on average, a power of two
-NEAR_LINES = 6  # looked at on either side of a line, unless more of them share its windows
+HASHED_WORDS = 12
+NEAR_LINES = 6  # looked at first on either side of a line; more are only if they share its windows
 FILTER_BITS = 1 << 26
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -48,22 +49,25 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
 
 
-def _line_ends(words: Column, reach: int, longest: int) -> Column:
-    """Where lines end, each with the hash of the ``reach`` words up to there.
+def _lines(words: Column, hashed: int, longest: int) -> Column:
+    """Where lines end (``at``), each with the first of the words that tell so (``since``) and the hash of its last ``hashed`` words.
 
-    A line ends after a word whose hash meets the rule, and after each word that ``longest`` words
-    without such a one lead up to. So it takes no more than ``reach`` words to tell that a line ends.
+    A line ends after a word whose hash meets the rule, and after each word that ``longest`` words without such a one lead up to.
     """
     ruled = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: F.get(words, at).bitwiseAND(LINE_WORDS - 1) == 0)
 
+    def line(end: Column, told_by: int) -> Column:
+        return F.struct(end.alias("at"), (end - told_by + 1).alias("since"))
+
     def all_ends(ruled: Column) -> Column:
         def since_last(end: Column, at: Column) -> Column:
             begin = F.coalesce(F.get(ruled, at - 1), F.lit(-1)) + longest
-            return F.when(begin < end, F.sequence(begin, end)).otherwise(F.array(end))
-        return F.filter(F.flatten(F.transform(ruled, since_last)), lambda end: (end >= reach - 1) & (end < F.size(words)))
+            return F.when(begin < end, F.concat(F.transform(F.sequence(begin, end - 1), lambda forced: line(forced, longest)),
+                                                F.array(line(end, hashed)))).otherwise(F.array(line(end, hashed)))
+        return F.filter(F.flatten(F.transform(ruled, since_last)), lambda line: (line["since"] >= 0) & (line["at"] < F.size(words)))
 
-    return F.transform(_once(F.concat(ruled, F.array(F.size(words))), all_ends), lambda end: F.struct(
-        end.alias("at"), F.xxhash64(F.slice(words, end - reach + 2, reach)).alias("print")))
+    return F.transform(_once(F.concat(ruled, F.array(F.size(words))), all_ends), lambda line: F.struct(
+        line["at"].alias("at"), line["since"].alias("since"), F.xxhash64(F.slice(words, line["at"] - hashed + 2, hashed)).alias("print")))
 
 
 def _spans(text: Column, min_words: int) -> Column:
@@ -72,21 +76,26 @@ def _spans(text: Column, min_words: int) -> Column:
     The fingerprint of a window is the smallest hash of the lines that end in it, the first of equal ones. Equal windows
     thus have it at the same place, and no two windows of a span are equal.
     """
-    reach = min_words // 2 + 1
-    longest = min_words - reach + 1
+    hashed = min(HASHED_WORDS, (min_words + 1) // 2)
+    longest = min_words - hashed + 1
 
     def spans(words: Column, lines: Column) -> Column:
+        def nearest(own: Column, at: Column, step: int, field: str, smaller: Callable[[Column], Column]) -> Column:
+            """A field of the nearest line with a smaller hash; those that share no window with ``own`` may be left out."""
+            beside = [F.get(lines, at + step * n) for n in range(1, NEAR_LINES + 1)]
+            start = at + NEAR_LINES + 2 if step > 0 else F.greatest(at - min_words, F.lit(0)) + 1
+            others = F.transform(F.filter(F.slice(lines, start, min_words), lambda line: (
+                (line["at"] - own["at"]) * step > 0) & smaller(line["print"])), lambda line: line[field])
+            more = F.abs(beside[-1]["at"] - own["at"]) < longest
+            return F.coalesce(*[F.when(smaller(line["print"]), line[field]) for line in beside],
+                              F.when(more, F.array_min(others) if step > 0 else F.array_max(others)))
+
         def span(own: Column, at: Column) -> Column:
-            shares = own["at"] - (min_words - reach)
-            before = F.when(F.get(lines, at - NEAR_LINES)["at"] >= shares, min_words).otherwise(NEAR_LINES)
-            after = F.when(F.get(lines, at + NEAR_LINES)["at"] <= own["at"] + (min_words - reach), min_words).otherwise(NEAR_LINES)
-            first = F.aggregate(
-                F.slice(lines, F.greatest(at - before, F.lit(0)) + 1, F.least(at, before)), F.greatest(own["at"] - min_words + 1, F.lit(0)),
-                lambda least, line: F.when(line["print"] <= own["print"], F.greatest(least, line["at"] - reach + 2)).otherwise(least))
-            last = F.aggregate(
-                F.slice(lines, at + 2, after), F.least(own["at"] - reach + 1, F.size(words) - min_words),
-                lambda most, line: F.when(line["print"] < own["print"], F.least(most, line["at"] - min_words)).otherwise(most))
-            return F.struct(own["print"].alias("print"), first.alias("first"), last.alias("last"))
+            before = nearest(own, at, -1, "since", lambda value: value <= own["print"])
+            after = nearest(own, at, 1, "at", lambda value: value < own["print"])
+            return F.struct(own["print"].alias("print"),
+                            F.greatest(own["at"] - min_words + 1, F.lit(0), before + 1).alias("first"),
+                            F.least(own["since"], F.size(words) - min_words, after - min_words).alias("last"))
 
         found = F.filter(F.transform(lines, span), lambda span: span["first"] <= span["last"])
         return F.transform(found, lambda span: F.struct(
@@ -94,7 +103,7 @@ def _spans(text: Column, min_words: int) -> Column:
             F.xxhash64(F.slice(words, span["first"] + 1, span["last"] - span["first"] + min_words)).alias("content")))
 
     return _once(_word_hashes(text), lambda words: F.when(F.size(words) >= min_words, _once(
-        _line_ends(words, reach, longest), lambda lines: spans(words, lines))))
+        _lines(words, hashed, longest), lambda lines: spans(words, lines))))
 
 
 def _may_be_in(docs: DataFrame, listed: DataFrame) -> DataFrame:
