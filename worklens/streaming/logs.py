@@ -15,7 +15,7 @@ from worklens.sources.versions import read_stored, replace_table
 
 
 def running_log_counts(spark: SparkSession, source: str, published: str, checkpoint: str,
-                       keys=("component", "hour"), glob: str = "*.log", max_files_per_trigger: int = 64) -> DataFrame:
+                       keys=("component", "hour"), glob: str = "*.log", max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep line counts per (component, hour) current as log files arrive.
 
     The counts are keyed streaming state held in the checkpoint, so a restart
@@ -37,7 +37,7 @@ def running_log_counts(spark: SparkSession, source: str, published: str, checkpo
 
 def watermarked_window_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               lateness: str = "2 hours", window: str = "1 hour", glob: str = "*.log",
-                              max_files_per_trigger: int = 64) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly event-time window counts per component that are emitted once the
     watermark (latest event time seen minus ``lateness``) passes the window's
     end; lines arriving later than that are dropped.
