@@ -22,3 +22,15 @@ def test_many_log_files_arrive_in_few_batches(spark, scratch, monkeypatch):
     counts = running_log_counts(spark, f"{scratch}/in", f"{scratch}/counts", f"{scratch}/checkpoint")
     assert [tuple(r) for r in counts.collect()] == [("a:", 10, 31)]
     assert len([name for name in os.listdir(f"{folder}/checkpoint/commits") if name.isdigit()]) <= 3
+
+
+def test_a_cells_place_is_found_once_for_all_later_expressions(spark, scratch):
+    folder = scratch.removeprefix("file:")
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w") as file:
+        file.write("Note,Client\nn,acme\n")
+    rows = sheets.read_sheets_by_name(spark, [f"file:{folder}/a.csv"], scratch, ["client", "note"])
+    used = rows.where("client <> 'x'").select(F.concat("client", "client", "client").alias("c"))
+    plan = used._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "array_position" in step and ("Filter" in step or "Join" in step)]
+    assert used.first().c == "acmeacmeacme"
