@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from worklens.plans import logs
 from worklens.sources import sheets
+from worklens.sources.tables import stored
 from worklens.streaming.logs import running_log_counts
 
 
@@ -34,3 +35,22 @@ def test_a_cells_place_is_found_once_for_all_later_expressions(spark, scratch):
     plan = used._jdf.queryExecution().optimizedPlan().toString()
     assert not [step for step in plan.splitlines() if "array_position" in step and ("Filter" in step or "Join" in step)]
     assert used.first().c == "acmeacmeacme"
+
+
+def lines(spark, scratch, rows):
+    spark.createDataFrame(rows, "path string, line_no long, value string").write.parquet(f"{scratch}/log_lines.parquet")
+    return scratch
+
+
+def test_template_counts_and_first_examples(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(logs, "stored", lambda df, label: kept.append(df) or stored(df, label))
+    text = "19/03/04 10:00:00 INFO {}: {}"  # made-up log lines
+    root = lines(spark, scratch, [("b.log", 1, text.format("a", "took 7 ms")), ("a.log", 9, text.format("a", "took 8 ms")),
+                                  ("a.log", 3, text.format("a", "took 9 ms")), ("a.log", 3, text.format("a", "took 9 ms")),
+                                  ("a.log", None, text.format("b", "gone")), ("a.log", 2, text.format("b", "gone")), ("a.out", 1, text.format("b", "gone"))])
+    found = logs.log_template_mining(spark, root)
+    assert sorted(map(tuple, found.collect())) == [("a:", "took <NUM> ms", 4, "took 9 ms"), ("b:", "gone", 2, "gone")]
+    assert found.columns == ["component", "template", "log_count", "example"]
+    steps = kept[0]._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert not [step for step in steps if "SortAggregate" in step and "content" in step]  # counting sorts no texts

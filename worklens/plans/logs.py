@@ -231,14 +231,28 @@ def approx_heavy_log_components(spark: SparkSession, root: str, share: float = 0
     return counts.withColumn("est_share", F.col("est_count") / total).where(F.col("est_share") >= share)
 
 
+# Stands for a missing line number, which comes before all others.
+_NO_LINE = -(1 << 63)
+
+
 def log_template_mining(spark: SparkSession, root: str) -> DataFrame:
     """Lines per (component, template), where the template masks the variable parts
-    of the content (numbers, hexadecimal ids, addresses, paths, quoted values)."""
-    parsed = parsed_lines(spark, root).withColumn("template", message_template(F.col("content")))
-    return parsed.groupBy("component", "template").agg(
-        F.count(F.lit(1)).alias("log_count"),
-        F.min_by("content", F.struct("path", "line_no")).alias("example"),
-    )
+    of the content (numbers, hexadecimal ids, addresses, paths, quoted values).
+
+    ``example`` is the content of the template's first line by path and number. Lines are
+    counted per file with numbers only, so no task sorts its lines' texts; the texts of the
+    examples are then read by their places.
+    """
+    def with_template(lines: DataFrame) -> DataFrame:
+        return ops.parse_logs(lines).withColumn("template", message_template(F.col("content")))
+
+    lines = log_lines(spark, root).withColumn("at", F.coalesce("line_no", F.lit(_NO_LINE)))
+    per_file = with_template(lines).groupBy("component", "template", "path").agg(F.count(F.lit(1)).alias("log_count"), F.min("at").alias("at"))
+    templates = stored(per_file.groupBy("component", "template").agg(
+        F.sum("log_count").alias("log_count"), F.min(F.struct("path", "at")).alias("first")).select("component", "template", "log_count", "first.*"), "templates")
+    examples = with_template(lines.join(templates.select("path", "at"), ["path", "at"], "left_semi")).groupBy(
+        "component", "template", "path", "at").agg(F.min("content").alias("example"))
+    return templates.join(examples, ["component", "template", "path", "at"]).select("component", "template", "log_count", "example")
 
 
 def log_level_anomalies(spark: SparkSession, root: str, factor: int = 3, min_errors: int = 3) -> DataFrame:
