@@ -54,3 +54,11 @@ def test_template_counts_and_first_examples(spark, scratch, monkeypatch):
     assert found.columns == ["component", "template", "log_count", "example"]
     steps = kept[0]._jdf.queryExecution().sparkPlan().toString().splitlines()
     assert not [step for step in steps if "SortAggregate" in step and "content" in step]  # counting sorts no texts
+
+
+def test_a_day_of_small_logs_is_stored_in_one_file(spark, scratch):
+    rows = [(f"{i}.log", 1, f"19/03/0{1 + i % 3} 10:00:00 INFO a: x") for i in range(60)]  # made-up log lines
+    built = logs.build_log_tables(spark, lines(spark, scratch, rows), f"{scratch}/tables")
+    assert sorted((r.table_name, r.log_day.day, r.line_count) for r in built.collect()) == [("parsed_lines", day, 20) for day in (1, 2, 3)]
+    files = spark.read.parquet(f"{scratch}/tables").select("log_day", F.input_file_name().alias("file")).distinct()
+    assert files.count() == 3

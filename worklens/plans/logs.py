@@ -88,14 +88,16 @@ def build_log_tables(spark: SparkSession, root: str, location: str | None = None
     ``parsed_lines`` holds lines with a timestamp, by day; ``undated_lines`` those whose
     date or time names no real moment; ``rejected_lines`` the text of all others. One
     write stores them as partitions below ``location`` and replaces what an earlier
-    build left there. Returns the number of lines per table and day.
+    build left there. Lines are first brought together by day in portions of even size, so
+    that a task sorts one portion however large the input's files are. Returns the number of
+    lines per table and day.
     """
     path = location or fresh_location(spark, "log-tables")
     fields = ops.with_log_day(ops.with_log_fields(log_lines(spark, root)))
     table = F.when(~F.col("__matched"), "rejected_lines").when(F.col("ts").isNull(), "undated_lines").otherwise("parsed_lines")
     lines = fields.select("path", "line_no", *ops.PARSED_COLUMNS, F.when(~F.col("__matched"), F.col("value")).alias("value"),
                           table.alias("table_name"), F.col("day").alias("log_day"))
-    lines.write.mode("overwrite").partitionBy("table_name", "log_day").parquet(path)
+    lines.hint("rebalance", "table_name", "log_day").write.mode("overwrite").partitionBy("table_name", "log_day").parquet(path)
     kept = spark.read.schema(lines.schema).parquet(path)
     for name, columns in (("parsed_lines", ops.PARSED_COLUMNS), ("undated_lines", ops.PARSED_COLUMNS), ("rejected_lines", ["value"])):
         days = ["log_day"] if name == "parsed_lines" else []
