@@ -151,7 +151,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     a piece of that length takes part, from a place that its id decides.
     """
     chosen = sampled(labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label")), id_col, size)
-    rows = docs.select(id_col, piece_of(F.col(text_col), F.col(id_col), SAMPLE_CHARS).alias("sample_text")).join(
+    rows = docs.select(id_col, F.coalesce(piece_of(F.col(text_col), F.col(id_col), SAMPLE_CHARS), F.lit("")).alias("sample_text")).join(
         chosen, id_col).select(id_col, "sample_text", "label").toArrow().sort_by([(id_col, "ascending")])
     return fit_quality(rows.column(1).to_pylist(), rows.column(2).to_pylist())
 
