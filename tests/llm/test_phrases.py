@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from worklens.llm import phrases
+from worklens.llm.rows import distinct_parts
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, grp string"
 
@@ -82,3 +83,10 @@ def test_portions_of_any_size_give_the_same_counts(spark, monkeypatch):
     whole = phrases.mine_phrases(docs(spark, rows)).collect()
     monkeypatch.setattr(phrases, "PORTION_BYTES", 100)
     assert phrases.mine_phrases(docs(spark, rows)).collect() == whole and len(whole) > 1
+
+
+def test_distinct_parts_are_numbered_by_first_occurrence():
+    numbers, parts = distinct_parts(b"b a  b c a", b" ")
+    assert (numbers.tolist(), parts) == ([0, 1, 2, 0, 3, 1], [b"b", b"a", b"", b"c"])
+    numbers, parts = distinct_parts(b"", b" ")
+    assert (numbers.tolist(), parts) == ([0], [b""])

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from worklens.llm.rows import distinct_parts
 from worklens.sources.tables import stored
 
 LEAST_COUNT = 30
@@ -39,7 +40,7 @@ TILE_BITS = 9
 HEAD_TILES = 64
 SLOT_BITS = 26
 _BUCKET_BITS = 32768  # of one row of Spark's bitmap functions
-_BREAK, _EMPTY = b"\n", b""
+_BREAK = b"\n"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 9 + b" ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,16 +101,11 @@ def phrase_counts(data: bytes, group: bytes, length: int, bitmaps: list[np.ndarr
     Phrases are written out on demand, some at a time, since most of them occur just once or twice in a portion.
     ``bitmaps`` holds, for each shorter length, which phrases are frequent in the corpus; phrases with rarer parts are left out.
     """
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    numbers[_BREAK], numbers[_EMPTY]
-    found = data.translate(_PLAIN).replace(_BREAK, b" \n ").split(b" ")
-    ids = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
-    del found
-    ids = ids[ids != 1]
-    counts = np.bincount(ids, minlength=len(numbers))
+    # The first two parts give line breaks and empty parts the numbers 0 and 1.
+    ids, words = distinct_parts(b"\n  " + data.translate(_PLAIN).replace(_BREAK, b" \n "), b" ")
+    ids = ids[ids != 1].astype(np.int64)
+    counts = np.bincount(ids, minlength=len(words))
     counts[:2] = 0
-    words = list(numbers)
     with np.errstate(over="ignore"):
         seed = np.uint64(crc32(group) + 1) * _ODD
         own = np.fromiter(map(crc32, words), np.uint64, len(words))
