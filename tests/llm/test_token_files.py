@@ -63,6 +63,12 @@ def test_texts_cut_into_words_give_the_tokens_of_the_library():
             assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
 
 
+def test_texts_are_cut_only_before_words():
+    tokenizer = token_files._ByWords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    assert tokenizer._marked("a b  c \n \u3000d é ") == b"a\xffb \xffc \n \xe3\x80\x80d\xff\xc3\xa9 "
+    assert tokenizer._marked("") == b""
+
+
 def test_no_documents_give_no_rows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = token_files.write_token_files(spark.createDataFrame([], SCHEMA), path, 2)
