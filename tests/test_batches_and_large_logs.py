@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from worklens.streaming.logs import small_state
 from worklens.plans import logs
 from worklens.sources import sheets
 from worklens.sources.tables import stored
@@ -62,3 +63,15 @@ def test_a_day_of_small_logs_is_stored_in_one_file(spark, scratch):
     assert sorted((r.table_name, r.log_day.day, r.line_count) for r in built.collect()) == [("parsed_lines", day, 20) for day in (1, 2, 3)]
     files = spark.read.parquet(f"{scratch}/tables").select("log_day", F.input_file_name().alias("file")).distinct()
     assert files.count() == 3
+
+
+def test_streams_start_with_few_partitions_of_state(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "200")
+    try:
+        with small_state(spark):
+            assert spark.conf.get(name) == "16"
+        assert spark.conf.get(name) == "200"
+    finally:
+        spark.conf.set(name, before)

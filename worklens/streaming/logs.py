@@ -6,6 +6,9 @@ parse them with the batch parser.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,24 @@ from worklens.operators.logs import log_counts, parse_logs
 from worklens.sources.logs import log_stream
 from worklens.sources.versions import read_stored, replace_table
 
+STATE_PARTITIONS = 16
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in ``STATE_PARTITIONS`` partitions at most.
+
+    Every batch stores each partition of the state anew, and counts per component and hour are few however
+    many lines arrive. A stream that goes on from a checkpoint keeps the number it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def running_log_counts(spark: SparkSession, source: str, published: str, checkpoint: str,
                        keys=("component", "hour"), glob: str = "*.log", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,8 +50,9 @@ def running_log_counts(spark: SparkSession, source: str, published: str, checkpo
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch, published, "log_counts")
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with small_state(spark):
+        query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_stored(spark, published, "log_counts", schema=counts.schema)
 
@@ -51,7 +73,8 @@ def watermarked_window_counts(spark: SparkSession, source: str, sink: str, check
               .agg(F.count(F.lit(1)).alias("log_count"))
               .select("component", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "log_count"))
-    query = (counts.writeStream.outputMode("append").format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with small_state(spark):
+        query = (counts.writeStream.outputMode("append").format("parquet").option("path", sink)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(sink)
