@@ -6,11 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from worklens.streaming.logs import small_state
 from worklens.plans import logs
 from worklens.sources import sheets
 from worklens.sources.tables import stored
-from worklens.streaming.logs import running_log_counts
+from worklens.streaming.logs import running_log_counts, small_state
 
 
 def test_many_log_files_arrive_in_few_batches(spark, scratch, monkeypatch):
