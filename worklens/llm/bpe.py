@@ -27,8 +27,8 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-WORDS_AT_ONCE = 3_000_000
-DISTINCT_WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 1_000_000
+DISTINCT_WORDS_AT_ONCE = 50_000
 
 
 def _byte_letters() -> list[str]:
