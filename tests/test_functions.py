@@ -248,3 +248,11 @@ def test_regex_fields_and_timestamp_from(spark):
     assert [tuple(r) for r in rows] == [("17/06/09", "20:10:40", "INFO"), ("", "", ""), ("17/13/45", "03:00:00", "WARN")]
     stamps = df.select(*regex_fields("v", pattern, ["d", "t", "lvl"])).select(timestamp_from("d", "t").alias("ts")).collect()
     assert [r.ts for r in stamps] == [dt.datetime(2017, 6, 9, 20, 10, 40), None, None]
+
+
+def test_only_dates_in_other_forms_are_taken_apart(spark):
+    df = spark.createDataFrame([("2023-02-30",), ("2024-02-29",)], "v string")
+    for column in ("v", F.col("v")):
+        read = df.select(parse_date(column))
+        assert [r[0] for r in read.collect()] == [None, dt.date(2024, 2, 29)]
+        assert "try_cast(v" in read._jdf.queryExecution().optimizedPlan().toString()

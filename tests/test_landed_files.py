@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from worklens.sources.logs import read_logs
-from worklens.sources.sheets import read_sheet, sheet_headers
+from worklens.sources.sheets import read_sheet, read_sheets_by_name, sheet_headers
 from worklens.streaming.ingest import ingest_new
 
 HEADER = ["Client", "Project", "Role", "Name", "Task", "Start Date", "End Date", "Estimated Hours"]
@@ -53,6 +53,13 @@ def test_values_follow_each_files_own_header(ingest, scratch):
     assert ingest() == [("Acme", "Apollo", "Ann", 8), ("Acme", "Apollo", "Bob", 8)]
 
 
+def test_columns_are_found_once_per_file_not_per_row(spark, scratch):
+    _land(scratch, "a.csv", HEADER[::-1])
+    rows = read_sheets_by_name(spark, [f"{scratch}/a.csv"], scratch, ["name", "missing", "client"])
+    assert [tuple(r) for r in rows.collect()] == [("a.csv", "ann", None, "acme")]
+    assert "array_position" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_new_checkpoint_keeps_rows_landed_before(ingest, scratch):
     _land(f"{scratch}/in", "a.csv", HEADER)
     assert len(ingest("a")) == 1

@@ -21,6 +21,8 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # (ignored), and M/d/yyyy.
 _ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})( \d{1,2}:\d{2}(:\d{2})?)?\z"
 _US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+# The form of most dates, which a plain cast reads faster and alike.
+_PLAIN_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def is_number(c: Column | str) -> Column:
@@ -51,7 +53,8 @@ def _parse_date_sql(name: str) -> str:
         part = [f"regexp_extract({x}, r'{pattern}', {i})" for i in (y, m, d)]
         return f"try_to_date(concat_ws('-', {part[0]}, lpad({part[1]}, 2, '0'), lpad({part[2]}, 2, '0')), 'yyyy-MM-dd')"
 
-    return (f"CASE WHEN {x} RLIKE r'{_ISO_DATE}' THEN {ymd(_ISO_DATE, 1, 2, 3)} "
+    return (f"CASE WHEN {x} RLIKE r'{_PLAIN_DATE}' THEN try_cast({x} AS date) "
+            f"WHEN {x} RLIKE r'{_ISO_DATE}' THEN {ymd(_ISO_DATE, 1, 2, 3)} "
             f"WHEN {x} RLIKE r'{_US_DATE}' THEN {ymd(_US_DATE, 3, 1, 2)} END")
 
 
@@ -67,7 +70,7 @@ def parse_date(c: Column | str) -> Column:
     s = c
     iso = _ymd(F.regexp_extract(s, _ISO_DATE, 1), F.regexp_extract(s, _ISO_DATE, 2), F.regexp_extract(s, _ISO_DATE, 3))
     us = _ymd(F.regexp_extract(s, _US_DATE, 3), F.regexp_extract(s, _US_DATE, 1), F.regexp_extract(s, _US_DATE, 2))
-    return F.when(s.rlike(_ISO_DATE), iso).when(s.rlike(_US_DATE), us)
+    return F.when(s.rlike(_PLAIN_DATE), s.try_cast("date")).when(s.rlike(_ISO_DATE), iso).when(s.rlike(_US_DATE), us)
 
 
 def yes_no(c: Column | str) -> Column:
