@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from worklens.operators import graph
 from worklens.operators.graph import connected_components, connected_groups
 from worklens.operators.intervals import overlap_stats
-from worklens.operators.ordered import running_count
+from worklens.operators.ordered import last_flagged, running_count
 from worklens.operators.templates import message_template
 from worklens.plans import logs, planning, reports, storage
 from worklens.sources.tables import stored
@@ -97,6 +97,21 @@ def test_running_count_matches_sequential_count(spark):
     assert got == expected
 
 
+def test_last_flagged_finds_the_position_across_blocks(spark):
+    rng = random.Random(12)
+    rows = [(path, n, rng.random() < 0.05) for path in ["a", "b"] for n in rng.sample(range(400), 150)]
+    df = spark.createDataFrame(rows, "path string, line_no long, flag boolean")
+    got = {(r.path, r.line_no): r.at for r in last_flagged(df, "path", "line_no", F.col("flag"), "at", 16).collect()}
+    assert got == {(path, n): max((m for other, m, flag in rows if flag and other == path and m <= n), default=None) for path, n, _ in rows}
+
+
+@pytest.mark.parametrize("operator", [running_count, last_flagged])
+def test_blocks_stay_dealt_over_many_tasks(spark, operator):
+    df = spark.range(1600).select(F.lit("a").alias("path"), F.col("id").alias("line_no"))
+    found = operator(df, "path", "line_no", F.col("line_no") % 3 == 0, "out", 16)
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_templates_mask_variable_parts(spark):
     df = spark.createDataFrame([("Stored block blk_207813117 of size 42 to 10.0.0.1:7337",),
                                 ("Stored block blk_99 of size 7 to 10.2.3.4:80",),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklens.operators import logs as ops
-from worklens.operators.ordered import running_count
+from worklens.operators.ordered import last_flagged, running_count
 from worklens.operators.templates import message_template
 from worklens.session import fresh_location
 from worklens.sources.tables import materialize, read_raw, spread_coarse, stored
@@ -154,18 +154,22 @@ EXCEPTION_LINE = r"^(?:Caused by: )?([A-Za-z_$][A-Za-z0-9_$]*(?:\.[A-Za-z_$][A-Z
 def log_exception_summary(spark: SparkSession, root: str) -> DataFrame:
     """The exceptions behind the stack traces after parsed lines, by component: how many traces, on how many applications and hosts, and when.
 
-    A trace counts for its root cause, the class in its last exception line. Traces are
-    found by a running count, as in ``log_error_traces``, and reduced to one row each
-    before files are looked up.
+    A trace counts for its root cause, the class in its last exception line. Only line numbers
+    are put in order, to find the line before each trace; what that line says is looked up for
+    the traces found. They are reduced to one row per file before files are looked up.
     """
     boundary = F.col("__matched") | (F.length("value") == 0)
     found = F.regexp_extract("value", EXCEPTION_LINE, 1)
     lines = stored(ops.with_log_fields(log_lines(spark, root)).select(
         "path", "line_no", F.when(~boundary & (found != ""), found).alias("exception"), F.when(F.col("__matched"), F.struct("component", "ts")).alias("before"),
-        boundary.alias("__boundary")), "trace-lines")
-    traces = running_count(lines, "path", "line_no", F.col("__boundary"), "__segment").groupBy("path", "__segment").agg(
-        F.max_by("exception", F.when(F.col("exception").isNotNull(), F.col("line_no"))).alias("exception"), F.max("before").alias("before"))
-    per_file = traces.where("exception IS NOT NULL AND before IS NOT NULL").groupBy("exception", "before.component", "path").agg(
+        boundary.alias("__boundary")).where("__boundary OR exception IS NOT NULL"), "trace-lines")
+    causes = last_flagged(lines.select("path", "line_no", "exception", "__boundary"), "path", "line_no", F.col("__boundary"), "opened").where(
+        "exception IS NOT NULL AND opened IS NOT NULL").groupBy("path", "opened").agg(F.max_by("exception", "line_no").alias("exception"))
+    openers = lines.where("before IS NOT NULL").select("path", F.col("line_no").alias("opened"), "before")
+    # The traces are hashed, so that the many lines beside them need no sorting.
+    traces = openers.join(causes.hint("shuffle_hash"), ["path", "opened"]).groupBy("path", "opened").agg(
+        F.max("exception").alias("exception"), F.max("before").alias("before"))
+    per_file = traces.groupBy("exception", "before.component", "path").agg(
         F.count(F.lit(1)).alias("traces"), F.min("before.ts").alias("first_ts"), F.max("before.ts").alias("last_ts"))
     return per_file.join(log_files(spark, root).select("path", "app_id", "host"), "path", "left").groupBy("exception", "component").agg(
         F.sum("traces").alias("traces"), F.count_distinct("app_id").alias("apps"), F.count_distinct("host").alias("hosts"),
