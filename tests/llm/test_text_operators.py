@@ -63,6 +63,14 @@ def test_passages_inside_longer_lines_are_cut(spark):
     assert got == {1: (rows[0][1], 0), 2: ("top\nother  start other end \n", 0), 3: ("last", 2), 4: ("a b", 0)}
 
 
+def test_any_ascii_white_space_separates_the_words_of_a_passage(spark):
+    words = [f"w{i}" for i in range(60)]
+    mixed = "".join(word + (" ", "\t", "\n", "\v", "\f", "\r", " \r\n ")[i % 7] for i, word in enumerate(words))
+    rows = [(1, " ".join(words), "a"), (2, f"\v {mixed}end", "a"), (3, "\u00a0".join(words), "a")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "end", 3: rows[2][1]}
+
+
 def test_line_dedup_on_odd_rows(spark):
     got = line_dedup.remove_repeated_passages(docs(spark, ODD), min_words=5)
     assert got.columns == [*SCHEMA.replace(" long", "").replace(" string", "").split(", "), "removed_lines"]

@@ -37,6 +37,7 @@ LINE_WORDS = 8  # on average, a power of two
 HASHED_WORDS = 12
 NEAR_LINES = 6  # looked at first on either side of a line; more are only if they share its windows
 FILTER_BITS = 1 << 26
+CODE_BYTES = 16
 SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -45,8 +46,20 @@ def _once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _words(text: Column) -> Column:
+    """The words of a text. Splitting at a fixed character takes less time than matching a pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
+    return F.transform(_words(text), lambda word: F.xxhash64(word))
+
+
+def _word_codes(text: Column) -> Column:
+    """Hashes of all words in one binary value, ``CODE_BYTES`` each, so that those of a run of words are cut out at once."""
+    return F.array_join(F.transform(_words(text), lambda word: F.hex(F.xxhash64(word).bitwiseOR(-1 << 63))), "").cast("binary")
 
 
 def _lines(words: Column, hashed: int, longest: int) -> Column:
@@ -57,7 +70,8 @@ def _lines(words: Column, hashed: int, longest: int) -> Column:
     ruled = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: F.get(words, at).bitwiseAND(LINE_WORDS - 1) == 0)
 
     def line(end: Column, told_by: int) -> Column:
-        return F.struct(end.alias("at"), (end - told_by + 1).alias("since"))
+        told = F.slice(words, F.greatest(end - hashed + 2, F.lit(1)), hashed)
+        return F.struct(end.alias("at"), (end - told_by + 1).alias("since"), F.xxhash64(told).alias("print"))
 
     def all_ends(ruled: Column) -> Column:
         def since_last(end: Column, at: Column) -> Column:
@@ -66,8 +80,7 @@ def _lines(words: Column, hashed: int, longest: int) -> Column:
                                                 F.array(line(end, hashed)))).otherwise(F.array(line(end, hashed)))
         return F.filter(F.flatten(F.transform(ruled, since_last)), lambda line: (line["since"] >= 0) & (line["at"] < F.size(words)))
 
-    return F.transform(_once(F.concat(ruled, F.array(F.size(words))), all_ends), lambda line: F.struct(
-        line["at"].alias("at"), line["since"].alias("since"), F.xxhash64(F.slice(words, line["at"] - hashed + 2, hashed)).alias("print")))
+    return _once(F.concat(ruled, F.array(F.size(words))), all_ends)
 
 
 def _spans(text: Column, min_words: int) -> Column:
@@ -82,13 +95,15 @@ def _spans(text: Column, min_words: int) -> Column:
     def spans(words: Column, lines: Column) -> Column:
         def nearest(own: Column, at: Column, step: int, field: str, smaller: Callable[[Column], Column]) -> Column:
             """A field of the nearest line with a smaller hash; those that share no window with ``own`` may be left out."""
-            beside = [F.get(lines, at + step * n) for n in range(1, NEAR_LINES + 1)]
-            start = at + NEAR_LINES + 2 if step > 0 else F.greatest(at - min_words, F.lit(0)) + 1
+            beside = [F.get(lines, at + step * n) for n in range(1, 3 * NEAR_LINES + 1)]
+            start = at + 2 if step > 0 else F.greatest(at - min_words, F.lit(0)) + 1
             others = F.transform(F.filter(F.slice(lines, start, min_words), lambda line: (
                 (line["at"] - own["at"]) * step > 0) & smaller(line["print"])), lambda line: line[field])
-            more = F.abs(beside[-1]["at"] - own["at"]) < longest
-            return F.coalesce(*[F.when(smaller(line["print"]), line[field]) for line in beside],
-                              F.when(more, F.array_min(others) if step > 0 else F.array_max(others)))
+            found = F.array_min(others) if step > 0 else F.array_max(others)
+            for n in range(len(beside), 0, -NEAR_LINES):  # from the farthest lines to the nearest, which are looked at first
+                found = F.coalesce(*[F.when(smaller(line["print"]), line[field]) for line in beside[n - NEAR_LINES:n]],
+                                   F.when(F.abs(beside[n - 1]["at"] - own["at"]) < longest, found))
+            return found
 
         def span(own: Column, at: Column) -> Column:
             before = nearest(own, at, -1, "since", lambda value: value <= own["print"])
@@ -133,14 +148,14 @@ def _repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
 
     differing = contents.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print")
     asked = stored(contents.join(differing, "print", "left_semi").groupBy(F.col("low.doc").alias("doc")).agg(
-        F.collect_list(F.struct("print", F.col("low.first").alias("first"), (F.col("low.first") + F.col("more")).alias("last"))).alias("asked")), "passage-asked")
-    hashed = _once(_word_hashes(F.col("text")), lambda words: F.flatten(F.transform("asked", lambda span: F.transform(
-        F.sequence(span["first"], span["last"]), lambda at: F.struct(
-            span["print"].alias("print"), at.alias("first"), F.xxhash64(F.slice(words, at + 1, min_words)).alias("window"))))))
+        F.collect_list(F.struct(F.col("low.first").alias("first"), (F.col("low.first") + F.col("more")).alias("last"))).alias("asked")), "passage-asked")
+    hashed = _once(_word_codes(F.col("text")), lambda codes: F.flatten(F.transform("asked", lambda span: F.transform(
+        F.sequence(span["first"], span["last"]), lambda at: F.struct(at.alias("first"), F.xxhash64(
+            F.substring(codes, at * CODE_BYTES + 1, F.lit(min_words * CODE_BYTES))).alias("window"))))))
     windows = stored(_may_be_in(docs, asked).where("listed").join(asked, "doc").select(
         "doc", "order", F.explode(hashed).alias("window")).select("doc", "order", "window.*"), "passage-windows")
-    originals = windows.groupBy("print", "window").agg(F.min(place).alias("low"), several.alias("several")).where("several").select("print", "window", "low")
-    single = windows.join(originals, ["print", "window"]).where(place > F.col("low"))
+    originals = windows.groupBy("window").agg(F.min(place).alias("low"), several.alias("several")).where("several").select("window", "low")
+    single = windows.join(originals, "window").where(place > F.col("low"))
 
     later = whole.select("doc", "first", "last").unionByName(single.select("doc", "first", F.col("first").alias("last")))
     # Only the first span of each content is compared by windows, and only the others repeat as a whole: ranges are disjoint.
